@@ -14,29 +14,35 @@ from hygrotherm.config import DOCUMENTED_ALERT_LIMITS, STANDARD_BANDS, Bands
 from hygrotherm.functions import rules
 
 ALIGNED_COLUMNS = ["site_id", "window_start", "window_end", "temperature_avg", "humidity_avg"]
-_T = F.col("temperature_avg")
-_H = F.col("humidity_avg")
+
+
+def _t():
+    return F.col("temperature_avg")
+
+
+def _h():
+    return F.col("humidity_avg")
 
 
 def classify_status(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
     """Aligned windows plus ``status``, the first matching rule of eleven."""
-    return aligned.select(*ALIGNED_COLUMNS, rules.status(_T, _H, bands).alias("status"))
+    return aligned.select(*ALIGNED_COLUMNS, rules.status(_t(), _h(), bands).alias("status"))
 
 
 def missing_metrics(aligned: DataFrame) -> DataFrame:
-    return aligned.select("site_id", "window_start", rules.missing_status(_T, _H).alias("missing_status"))
+    return aligned.select("site_id", "window_start", rules.missing_status(_t(), _h()).alias("missing_status"))
 
 
 def critical_conditions(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
-    return aligned.select("site_id", "window_start", rules.critical_status(_T, _H, bands).alias("critical_status"))
+    return aligned.select("site_id", "window_start", rules.critical_status(_t(), _h(), bands).alias("critical_status"))
 
 
 def metric_warnings(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
-    return aligned.select("site_id", "window_start", rules.warning_status(_T, _H, bands).alias("warning_status"))
+    return aligned.select("site_id", "window_start", rules.warning_status(_t(), _h(), bands).alias("warning_status"))
 
 
 def ideal_conditions(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
-    return aligned.select("site_id", "window_start", rules.is_ideal(_T, _H, bands).alias("is_ideal"))
+    return aligned.select("site_id", "window_start", rules.is_ideal(_t(), _h(), bands).alias("is_ideal"))
 
 
 def impute_midpoint(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFrame:
@@ -47,8 +53,8 @@ def impute_midpoint(aligned: DataFrame, bands: Bands = STANDARD_BANDS) -> DataFr
     """
     return aligned.select(
         *ALIGNED_COLUMNS,
-        F.coalesce(_T, F.lit(bands.temperature.midpoint)).alias("temperature_filled"),
-        F.coalesce(_H, F.lit(bands.humidity.midpoint)).alias("humidity_filled"),
+        F.coalesce(_t(), F.lit(bands.temperature.midpoint)).alias("temperature_filled"),
+        F.coalesce(_h(), F.lit(bands.humidity.midpoint)).alias("humidity_filled"),
     )
 
 
@@ -106,5 +112,5 @@ def site_band_status(aligned: DataFrame, sites: DataFrame, band_profiles: DataFr
     return joined.select(
         *ALIGNED_COLUMNS,
         "profile",
-        rules.status(_T, _H, tb=tb, hb=hb).alias("status"),
+        rules.status(_t(), _h(), tb=tb, hb=hb).alias("status"),
     )
