@@ -33,3 +33,24 @@ def parse_event_time(text: Column) -> Column:
     offset = F.when(part(5) == "", F.lit("Z")).otherwise(part(5))
     full = F.concat(part(1), F.lit("-"), month, F.lit("-"), day, F.lit("T"), clock, offset)
     return F.when(ok, full.try_cast("timestamp"))
+
+
+def floor_time(ts: Column, seconds: int) -> Column:
+    """``ts`` rounded down to a multiple of ``seconds`` since the epoch (UTC)."""
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))
+
+
+def bucket_of(ts: Column, seconds: int) -> Column:
+    """Index of the ``seconds``-long epoch-aligned bucket holding ``ts``."""
+    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of ``ts``, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in seconds as a double (microsecond exact)."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what some jobs return, used by the tests as independent oracles."""
+
+ORACLE_SQL: dict[str, str] = {}
