@@ -14,6 +14,12 @@ ISO_PATTERN = (
 )
 
 
+_FULL_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+)
+_DATE_PATTERN = r"^[0-9]{4}(?:-[0-9]{2}(?:-[0-9]{2})?)?$"
+
+
 def parse_event_time(text: Column) -> Column:
     """Parse ``text`` to a UTC timestamp, or NULL when it is not accepted.
 
@@ -22,17 +28,20 @@ def parse_event_time(text: Column) -> Column:
     (month 13, 30 February) give NULL through ``try_cast``.  The result does
     not depend on the session time zone because the offset is always explicit.
     """
-    ok = text.rlike(ISO_PATTERN)
+    # Fast path: a full date with a clock time, which Spark's cast reads as is
+    # once the offset is explicit ('Z' appended when there is none).
+    with_clock = text.rlike(_FULL_PATTERN)
+    has_offset = text.endswith("Z") | text.rlike("[+-][0-9]{2}:[0-9]{2}$")
+    fast = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_PATTERN, i)
 
+    # Date-only forms: missing month and day take their lowest value.
     month = F.when(part(2) == "", F.lit("01")).otherwise(part(2))
     day = F.when(part(3) == "", F.lit("01")).otherwise(part(3))
-    clock = F.when(part(4) == "", F.lit("00:00")).otherwise(part(4))
-    offset = F.when(part(5) == "", F.lit("Z")).otherwise(part(5))
-    full = F.concat(part(1), F.lit("-"), month, F.lit("-"), day, F.lit("T"), clock, offset)
-    return F.when(ok, full.try_cast("timestamp"))
+    date_only = F.concat(part(1), F.lit("-"), month, F.lit("-"), day, F.lit("T00:00Z"))
+    return F.when(with_clock, fast).when(text.rlike(_DATE_PATTERN), date_only.try_cast("timestamp"))
 
 
 def floor_time(ts: Column, seconds: int) -> Column:
