@@ -85,3 +85,35 @@ def merge_statuses(spark: SparkSession, table: str, batch: DataFrame) -> DataFra
     merged.write.parquet(f"{table}/{version}")
     _publish(spark, table, version)
     return read_status_table(spark, table)
+
+
+_CURRENT_SCHEMA = _STATUS_SCHEMA + ", last_alert_window_start timestamp"
+_CURRENT_COLUMNS = STATUS_COLUMNS + ["last_alert_window_start"]
+
+
+def read_current_status(spark: SparkSession, table: str) -> DataFrame:
+    v = current_version(spark, table)
+    if v is None:
+        return spark.createDataFrame([], _CURRENT_SCHEMA)
+    return spark.read.parquet(f"{table}/{v}").select(*_CURRENT_COLUMNS)
+
+
+def upsert_current_status(spark: SparkSession, table: str, statuses: DataFrame) -> DataFrame:
+    """Fold new site-window statuses into the one-row-per-site current-status table.
+
+    For every site the row with the greatest window_start wins, whether it
+    comes from the table or the batch, and last_alert_window_start is the
+    greater of the two.  The result is written as a new version and becomes
+    current only when completely written.
+    """
+    from hygrotherm.plans.reports import current_site_status
+
+    incoming = current_site_status(statuses)
+    both = read_current_status(spark, table).unionByName(incoming)
+    latest = F.max(F.struct("window_start", "window_end", "temperature_avg", "humidity_avg", "status")).alias("l")
+    merged = both.groupBy("site_id").agg(latest, F.max("last_alert_window_start").alias("last_alert_window_start"))
+    merged = merged.select("site_id", "l.*", "last_alert_window_start").select(*_CURRENT_COLUMNS)
+    version = f"v-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table}/{version}")
+    _publish(spark, table, version)
+    return read_current_status(spark, table)
