@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hygrotherm.functions.rules import is_alert
@@ -44,10 +44,9 @@ def site_climate_profiles(statuses: DataFrame) -> DataFrame:
 def kmeans_site_profiles(statuses: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster sites by climate profile with k-means on standardised features."""
     prof = site_climate_profiles(statuses)
-    k_eff = k
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    km = KMeans(k=k_eff, seed=seed, featuresCol="features", predictionCol="cluster")
+    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, scaler, km]).fit(prof)
     out = model.transform(prof)
     return out.select("site_id", F.col("cluster").cast("int").alias("cluster"), *PROFILE_FEATURES)
