@@ -35,14 +35,17 @@ def _statuses(spark: SparkSession, base: str) -> DataFrame:
 # Decoding and validation -------------------------------------------------
 
 def decode_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw payloads parsed with the fixed per-metric schema: site text, value, time text per record."""
     return rd.decode_readings(read_feeds(spark, base))
 
 
 def normalize_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Typed readings (site, finite value, UTC event time) of every feed record, repeats included."""
     return _readings(spark, base)
 
 
 def ingest_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Every record as a typed reading with a validity flag and its first failure reason."""
     return rd.ingest_feeds(read_feeds(spark, base))
 
 
@@ -67,61 +70,75 @@ def ingest_feeds_to_tables(spark: SparkSession, base: str, readings_folder: str,
 
 
 def payload_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Record counts per metric and validation failure reason, for feed-quality monitoring."""
     return quality.payload_validation(ingest_feeds(spark, base))
 
 
 # Windows and statuses ----------------------------------------------------
 
 def sliding_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading once per 15 s window (sliding by 5 s) that contains its event time."""
     return windows.sliding_windows(_readings(spark, base))
 
 
 def window_average(spark: SparkSession, base: str) -> DataFrame:
+    """Exact 2-decimal average per metric, site and sliding window."""
     return windows.window_average(_readings(spark, base))
 
 
 def join_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Temperature and humidity window averages full-outer-joined on site and window."""
     r = _readings(spark, base)
     return windows.join_windows(windows.metric_averages(r, TEMPERATURE.name), windows.metric_averages(r, HUMIDITY.name))
 
 
 def align_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Both metrics' window averages side by side, one row per site and window."""
     return _aligned(spark, base)
 
 
 def impute_midpoint(spark: SparkSession, base: str) -> DataFrame:
+    """Aligned windows plus copies of the averages with gaps filled by the ideal-band midpoint."""
     return conditions.impute_midpoint(_aligned(spark, base))
 
 
 def classify_status(spark: SparkSession, base: str) -> DataFrame:
+    """Aligned windows with their single status from the ordered rule list."""
     return conditions.classify_status(_aligned(spark, base))
 
 
 def missing_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Site-windows flagged for a missing temperature or humidity average, or both."""
     return conditions.missing_metrics(_aligned(spark, base))
 
 
 def critical_conditions(spark: SparkSession, base: str) -> DataFrame:
+    """Site-windows where both metrics pass their critical limits in the same direction."""
     return conditions.critical_conditions(_aligned(spark, base))
 
 
 def metric_warnings(spark: SparkSession, base: str) -> DataFrame:
+    """Site-windows where one metric passes a critical limit (temperature checked first)."""
     return conditions.metric_warnings(_aligned(spark, base))
 
 
 def ideal_conditions(spark: SparkSession, base: str) -> DataFrame:
+    """Site-windows where both averages lie inside their inclusive ideal bands."""
     return conditions.ideal_conditions(_aligned(spark, base))
 
 
 def site_band_status(spark: SparkSession, base: str) -> DataFrame:
+    """Site-window statuses under each site's own band profile."""
     return conditions.site_band_status(_aligned(spark, base), read_sites(spark, base), read_band_profiles(spark, base))
 
 
 def threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Individual readings above the documented per-reading alert limits (80 °C, 70 %)."""
     return conditions.threshold_alerts(_readings(spark, base))
 
 
 def status_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Every site-window status computed from the whole feed tables."""
     return _statuses(spark, base)
 
 
@@ -133,42 +150,52 @@ def status_backfill_to_table(spark: SparkSession, base: str, folder: str | None
 
 
 def status_report(spark: SparkSession, base: str) -> DataFrame:
+    """Statuses for display: averages rounded to 1 decimal, sorted by site and window."""
     return reports.status_report(_statuses(spark, base))
 
 
 def status_counts_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Windows per site, UTC day and status, with each status's share of the day."""
     return reports.status_counts_daily(_statuses(spark, base))
 
 
 def worst_sites_top_k(spark: SparkSession, base: str) -> DataFrame:
+    """The ten sites with the most critical windows, for an escalation list."""
     return reports.worst_sites_top_k(_statuses(spark, base))
 
 
 def current_site_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each site's latest window status and the start of its last alerting window."""
     return reports.current_site_status(_statuses(spark, base))
 
 
 def alert_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive alerting windows of a site merged into episodes with their worst status."""
     return series.alert_episodes(_statuses(spark, base))
 
 
 def status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Each change of status between a site's consecutive windows."""
     return series.status_transitions(_statuses(spark, base))
 
 
 def region_hourly_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly condition summary per region of registered sites."""
     return reports.region_hourly_summary(_statuses(spark, base), read_sites(spark, base))
 
 
 def goods_class_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Daily critical and warning windows per goods class."""
     return reports.goods_class_exposure(_statuses(spark, base), read_sites(spark, base))
 
 
 def check_conditions_before(spark: SparkSession, base: str) -> DataFrame:
+    """For each goods inspection, its site's window statuses in the hour before it."""
     return joins.check_conditions_before(read_goods_checks(spark, base), _statuses(spark, base))
 
 
 def spoilage_by_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Spoilage rate of decided inspections by prior-hour alert exposure."""
     return reports.spoilage_by_exposure(check_conditions_before(spark, base))
 
 
@@ -203,6 +230,7 @@ def read_topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings encoded as the JSON payloads the monitor consumes."""
     return messages.encode_readings(_readings(spark, base))
 
 
@@ -218,130 +246,161 @@ def archive_raw_feed(spark: SparkSession, base: str, folder: str | None = None)
 
 
 def partition_lag_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition: records, offset range and holes, arrival span, repeated rows."""
     return quality.partition_lag_report(read_feeds(spark, base))
 
 
 def duplicate_message_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic: rows exported twice and payloads re-sent under new offsets."""
     return quality.duplicate_message_audit(read_feeds(spark, base))
 
 
 def feed_volume_by_minute(spark: SparkSession, base: str) -> DataFrame:
+    """Records, invalid records and reporting sites per metric and arrival minute."""
     return quality.feed_volume_by_minute(ingest_feeds(spark, base))
 
 
 # Reading-level analyses --------------------------------------------------
 
 def dedup_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Each physical reading once, with its earliest delivered copy and number of copies."""
     return quality.dedup_readings(_readings(spark, base))
 
 
 def arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Arrival delay per metric and site: counts, late and early readings, max, p50 and p99."""
     return quality.arrival_lag_profile(_readings(spark, base))
 
 
 def late_reading_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Readings arriving more than 20 s behind their source's event-time front."""
     return sequences.late_reading_audit(_readings(spark, base))
 
 
 def late_rows_side_output(spark: SparkSession, base: str) -> DataFrame:
+    """Readings a watermarked monitor would drop as wholly late, kept as a side table."""
     return sequences.late_rows_side_output(_readings(spark, base))
 
 
 def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Silences over 60 s between consecutive readings of a site and metric."""
     return sequences.reading_gaps(_readings(spark, base))
 
 
 def session_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Reporting sessions per site separated by silences over 30 s."""
     return sequences.session_bursts(_readings(spark, base))
 
 
 def stuck_sensor_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of ten or more consecutive identical values of a site and metric."""
     return sequences.stuck_sensor_runs(_readings(spark, base))
 
 
 def rolling_minute_average(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading with the trailing one-minute mean of its site's metric."""
     return sequences.rolling_minute_average(_readings(spark, base))
 
 
 def silent_sites(spark: SparkSession, base: str) -> DataFrame:
+    """Active registered sites without a usable reading of a metric."""
     return quality.silent_sites(_readings(spark, base), read_sites(spark, base))
 
 
 def unknown_site_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Unregistered site ids in the feeds, with a suggested registered id."""
     return quality.unknown_site_readings(_readings(spark, base), read_sites(spark, base))
 
 
 def retired_site_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Readings dated after their site's retirement."""
     return quality.retired_site_readings(_readings(spark, base), read_sites(spark, base))
 
 
 def data_completeness(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each hour's 5 s slots in which a registered site reported a metric."""
     return quality.data_completeness(_readings(spark, base), read_sites(spark, base))
 
 
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly count, min, max and mean per metric and site."""
     return stats.hourly_rollup(_readings(spark, base))
 
 
 def daily_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Daily lowest and highest value per metric and site, with when each first occurred."""
     return stats.daily_extremes(_readings(spark, base))
 
 
 def value_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Readings per metric in one-unit value bins."""
     return stats.value_histogram(_readings(spark, base))
 
 
 def approx_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate hourly median and 95th percentile per metric and site."""
     return stats.approx_value_quantiles(_readings(spark, base))
 
 
 def approx_distinct_sites_hourly(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct reporting sites per metric and hour."""
     return stats.approx_distinct_sites_hourly(_readings(spark, base))
 
 
 def heavy_hitter_sites(spark: SparkSession, base: str) -> DataFrame:
+    """Top five sites by reading volume per metric."""
     return stats.heavy_hitter_sites(_readings(spark, base))
 
 
 def sampled_readings(spark: SparkSession, base: str) -> DataFrame:
+    """A 1 % Bernoulli sample of readings, the same rate in every site and metric."""
     return stats.sampled_readings(_readings(spark, base))
 
 
 def zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Readings more than four standard deviations from their site's mean."""
     return stats.zscore_anomalies(_readings(spark, base))
 
 
 def asof_humidity_join(spark: SparkSession, base: str) -> DataFrame:
+    """Each temperature reading with the latest same-site humidity reading within a minute before it."""
     return joins.asof_humidity_join(_readings(spark, base))
 
 
 def interval_pairing(spark: SparkSession, base: str) -> DataFrame:
+    """Each temperature reading with the nearest same-site humidity reading within 5 s."""
     return joins.interval_pairing(_readings(spark, base))
 
 
 # Window-series analyses --------------------------------------------------
 
 def cusum_drift_alarm(spark: SparkSession, base: str) -> DataFrame:
+    """Windows where a site's temperature CUSUM crosses its alarm threshold."""
     return series.cusum_drift_alarm(windows.metric_averages(_readings(spark, base), TEMPERATURE.name))
 
 
 def ewma_smoothing(spark: SparkSession, base: str) -> DataFrame:
+    """Exponentially smoothed window averages per metric and site."""
     return series.ewma_smoothing(windows.window_average(_readings(spark, base)))
 
 
 def rate_of_change_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Windows whose average jumped by more than a limit since the previous window."""
     return series.rate_of_change_alerts(windows.window_average(_readings(spark, base)))
 
 
 # Models ------------------------------------------------------------------
 
 def kmeans_site_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Sites clustered by climate profile."""
     return models.kmeans_site_profiles(_statuses(spark, base))
 
 
 def spoilage_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Spoilage probability of every inspection from its site's prior-hour conditions."""
     return models.spoilage_risk_model(check_conditions_before(spark, base), read_sites(spark, base))
 
 
 def condition_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next-hour average per site and metric from its recent trend."""
     return models.condition_forecast(windows.window_average(_readings(spark, base)))
