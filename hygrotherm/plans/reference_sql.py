@@ -297,6 +297,215 @@ FULL OUTER JOIN (SELECT * FROM a WHERE metric = 'humidity') h
   ON t.site_id IS NOT DISTINCT FROM h.site_id AND t.window_start = h.window_start AND t.window_end = h.window_end
 """
 
+_R = f"({READINGS_SQL})"
+
+SESSION_BURSTS_SQL = f"""
+WITH r AS (SELECT site_id, event_ts FROM {_R} WHERE event_ts IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 30000000
+                 THEN 1 ELSE 0 END AS new
+  FROM r WINDOW w AS (PARTITION BY site_id ORDER BY event_ts)
+),
+g AS (SELECT *, sum(new) OVER (PARTITION BY site_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM f)
+SELECT site_id, min(event_ts) AS session_start, max(event_ts) + INTERVAL 30 SECOND AS session_end, count(*) AS reading_count
+FROM g GROUP BY site_id, sid
+"""
+
+STUCK_SENSOR_RUNS_SQL = f"""
+WITH r AS (
+  SELECT metric, site_id, event_ts, kafka_partition, kafka_offset, value FROM {_R}
+  WHERE event_ts IS NOT NULL AND value IS NOT NULL AND site_id IS NOT NULL
+),
+f AS (
+  SELECT *, CASE WHEN lag(value) OVER w IS DISTINCT FROM value THEN 1 ELSE 0 END AS new
+  FROM r WINDOW w AS (PARTITION BY metric, site_id ORDER BY event_ts, kafka_partition, kafka_offset)
+),
+g AS (
+  SELECT *, sum(new) OVER (PARTITION BY metric, site_id ORDER BY event_ts, kafka_partition, kafka_offset
+                           ROWS UNBOUNDED PRECEDING) AS rid FROM f
+)
+SELECT metric, site_id, min(event_ts) AS run_start, max(event_ts) AS run_end, min(value) AS value, count(*) AS run_length
+FROM g GROUP BY metric, site_id, rid HAVING count(*) >= 10
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH a AS (
+  SELECT *, list_position(['CRITICAL_HOT_HUMID', 'CRITICAL_COLD_DRY', 'WARNING_HOT', 'WARNING_COLD', 'WARNING_HUMID',
+                           'WARNING_DRY'], status) AS sev
+  FROM ({STATUS_BACKFILL_SQL})
+  WHERE status IN ('CRITICAL_HOT_HUMID', 'CRITICAL_COLD_DRY', 'WARNING_HOT', 'WARNING_COLD', 'WARNING_HUMID', 'WARNING_DRY')
+),
+g AS (SELECT *, epoch_us(window_start) // 5000000 - row_number() OVER (PARTITION BY site_id ORDER BY window_start) AS grp FROM a)
+SELECT site_id, min(window_start) AS first_window_start, max(window_end) AS last_window_end, count(*) AS window_count,
+       ['CRITICAL_HOT_HUMID', 'CRITICAL_COLD_DRY', 'WARNING_HOT', 'WARNING_COLD', 'WARNING_HUMID', 'WARNING_DRY'][min(sev)] AS worst_status,
+       count(*) FILTER (WHERE status LIKE 'CRITICAL\\_%' ESCAPE '\\') AS critical_count
+FROM g GROUP BY site_id, grp
+"""
+
+DATA_COMPLETENESS_SQL = f"""
+WITH u AS (SELECT * FROM {_R} WHERE value IS NOT NULL AND event_ts IS NOT NULL),
+hours AS (SELECT DISTINCT metric, date_trunc('hour', event_ts) AS hour_start FROM u),
+slots AS (
+  SELECT metric, site_id, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT epoch_us(event_ts) // 5000000) AS n
+  FROM u GROUP BY ALL
+)
+SELECT s.site_id, h.metric, h.hour_start, coalesce(x.n, 0) AS slots_with_data, coalesce(x.n, 0) / 720.0 AS completeness
+FROM sites s JOIN hours h ON true
+LEFT JOIN slots x ON x.site_id = s.site_id AND x.metric = h.metric AND x.hour_start = h.hour_start
+"""
+
+ROLLING_MINUTE_AVERAGE_SQL = f"""
+SELECT metric, kafka_partition, kafka_offset, site_id, event_ts, value,
+       avg(value) OVER w AS rolling_avg, count(value) OVER w AS rolling_count
+FROM {_R} WHERE event_ts IS NOT NULL
+WINDOW w AS (PARTITION BY metric, site_id ORDER BY epoch_us(event_ts) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW)
+"""
+
+ASOF_HUMIDITY_JOIN_SQL = f"""
+WITH r AS {_R},
+t AS (SELECT * FROM r WHERE metric = 'temperature' AND event_ts IS NOT NULL),
+h AS (SELECT * FROM r WHERE metric = 'humidity' AND event_ts IS NOT NULL AND site_id IS NOT NULL),
+m AS (
+  SELECT t.kafka_partition AS tp, t.kafka_offset AS tk,
+         arg_max({{'ts': h.event_ts, 'v': h.value}}, (epoch_us(h.event_ts), -h.kafka_partition, -h.kafka_offset)) AS best
+  FROM t JOIN h ON t.site_id = h.site_id AND h.event_ts <= t.event_ts AND h.event_ts >= t.event_ts - INTERVAL 60 SECOND
+  GROUP BY t.kafka_partition, t.kafka_offset
+)
+SELECT t.kafka_partition, t.kafka_offset, t.site_id, t.event_ts, t.value AS temperature_value,
+       m.best.ts AS humidity_ts, m.best.v AS humidity_value
+FROM t LEFT JOIN m ON m.tp = t.kafka_partition AND m.tk = t.kafka_offset
+"""
+
+INTERVAL_PAIRING_SQL = f"""
+WITH r AS {_R},
+t AS (SELECT * FROM r WHERE metric = 'temperature' AND event_ts IS NOT NULL AND site_id IS NOT NULL),
+h AS (SELECT * FROM r WHERE metric = 'humidity' AND event_ts IS NOT NULL AND site_id IS NOT NULL),
+m AS (
+  SELECT t.kafka_partition AS tp, t.kafka_offset AS tk,
+         arg_min({{'ts': h.event_ts, 'v': h.value}},
+                 (abs(epoch_us(h.event_ts) - epoch_us(t.event_ts)), epoch_us(h.event_ts), h.kafka_partition, h.kafka_offset)) AS best
+  FROM t JOIN h ON t.site_id = h.site_id AND abs(epoch_us(h.event_ts) - epoch_us(t.event_ts)) <= 5000000
+  GROUP BY t.kafka_partition, t.kafka_offset
+)
+SELECT t.kafka_partition, t.kafka_offset, t.site_id, t.event_ts AS temperature_ts, t.value AS temperature_value,
+       m.best.ts AS humidity_ts, m.best.v AS humidity_value,
+       (epoch_us(m.best.ts) - epoch_us(t.event_ts)) / 1e6 AS lag_s
+FROM t LEFT JOIN m ON m.tp = t.kafka_partition AND m.tk = t.kafka_offset
+"""
+
+LATE_READING_AUDIT_SQL = f"""
+SELECT metric, kafka_partition, kafka_offset, broker_ts, site_id, event_ts, front_ts,
+       (epoch_us(front_ts) - epoch_us(event_ts)) / 1e6 AS behind_s
+FROM (
+  SELECT *, max(event_ts) OVER (PARTITION BY metric ORDER BY broker_ts, kafka_partition, kafka_offset
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front_ts
+  FROM {_R} WHERE event_ts IS NOT NULL
+) WHERE epoch_us(event_ts) < epoch_us(front_ts) - 20000000
+"""
+
+ARRIVAL_LAG_PROFILE_SQL = f"""
+SELECT metric, site_id, count(*) AS reading_count, count(*) FILTER (WHERE lag_s > 20) AS late_count,
+       count(*) FILTER (WHERE lag_s < 0) AS early_count, max(lag_s) AS max_lag_s,
+       list_sort(list(lag_s))[greatest(1, (count(*) * 50 + 99) // 100)] AS p50_lag_s,
+       list_sort(list(lag_s))[greatest(1, (count(*) * 99 + 99) // 100)] AS p99_lag_s
+FROM (SELECT metric, site_id, (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 AS lag_s FROM {_R} WHERE event_ts IS NOT NULL)
+GROUP BY metric, site_id
+"""
+
+ZSCORE_ANOMALIES_SQL = f"""
+WITH r AS (SELECT * FROM {_R} WHERE value IS NOT NULL AND event_ts IS NOT NULL AND site_id IS NOT NULL),
+m AS (SELECT metric, site_id, avg(value) AS site_mean, stddev_pop(value) AS site_stddev FROM r GROUP BY ALL)
+SELECT r.metric, r.kafka_partition, r.kafka_offset, r.site_id, r.event_ts, r.value, m.site_mean, m.site_stddev,
+       (r.value - m.site_mean) / m.site_stddev AS z
+FROM r JOIN m USING (metric, site_id)
+WHERE m.site_stddev > 0 AND abs(r.value - m.site_mean) > 4 * m.site_stddev
+"""
+
+CHECK_CONDITIONS_BEFORE_SQL = f"""
+WITH s AS ({STATUS_BACKFILL_SQL})
+SELECT c.check_id, c.site_id, c.spoiled, count(s.site_id) AS window_count,
+       count(*) FILTER (WHERE s.status LIKE 'WARNING\\_%' ESCAPE '\\' OR s.status LIKE 'CRITICAL\\_%' ESCAPE '\\') AS alert_windows,
+       count(*) FILTER (WHERE s.status LIKE 'CRITICAL\\_%' ESCAPE '\\') AS critical_windows,
+       max(s.temperature_avg) AS max_temperature_avg, max(s.humidity_avg) AS max_humidity_avg
+FROM goods_checks c LEFT JOIN s ON s.site_id = c.site_id
+  AND s.window_start >= timezone('UTC', c.checked_at) - INTERVAL 1 HOUR AND s.window_end <= timezone('UTC', c.checked_at)
+GROUP BY c.check_id, c.site_id, c.spoiled
+"""
+
+SPOILAGE_BY_EXPOSURE_SQL = f"""
+SELECT exposure, count(*) AS checks, count(*) FILTER (WHERE spoiled) AS spoiled_checks,
+       count(*) FILTER (WHERE spoiled) / count(*) AS spoiled_rate
+FROM (
+  SELECT *, CASE WHEN critical_windows > 0 THEN 'critical' WHEN alert_windows > 0 THEN 'warning'
+                 WHEN window_count > 0 THEN 'clear' ELSE 'unmonitored' END AS exposure
+  FROM ({CHECK_CONDITIONS_BEFORE_SQL}) WHERE spoiled IS NOT NULL
+) GROUP BY exposure
+"""
+
+CUSUM_DRIFT_ALARM_SQL = f"""
+WITH a AS (
+  SELECT site_id, window_start, avg_value, avg_value::DECIMAL(18, 2) - 22.0 AS y
+  FROM ({WINDOW_AVERAGE_SQL}) WHERE metric = 'temperature' AND avg_value IS NOT NULL AND site_id IS NOT NULL
+),
+c AS (SELECT *, sum(y) OVER w AS c, min(sum_y) OVER w AS mn FROM (
+        SELECT *, sum(y) OVER (PARTITION BY site_id ORDER BY window_start ROWS UNBOUNDED PRECEDING) AS sum_y FROM a)
+      WINDOW w AS (PARTITION BY site_id ORDER BY window_start ROWS UNBOUNDED PRECEDING)),
+s AS (SELECT *, c - least(mn, 0) AS s FROM c)
+SELECT site_id, window_start, avg_value, s::DOUBLE AS cusum FROM (
+  SELECT *, coalesce(lag(s) OVER (PARTITION BY site_id ORDER BY window_start), 0) AS prev_s FROM s
+) WHERE s > 5 AND prev_s <= 5
+"""
+
+RATE_OF_CHANGE_ALERTS_SQL = f"""
+WITH a AS (SELECT * FROM ({WINDOW_AVERAGE_SQL}) WHERE site_id IS NOT NULL AND avg_value IS NOT NULL)
+SELECT cur.metric, cur.site_id, cur.window_start, prev.avg_value AS previous_avg, cur.avg_value,
+       (cur.avg_value::DECIMAL(18, 2) - prev.avg_value::DECIMAL(18, 2))::DOUBLE AS delta
+FROM a cur JOIN a prev ON cur.metric = prev.metric AND cur.site_id = prev.site_id
+  AND prev.window_start = cur.window_start - INTERVAL 5 SECOND
+WHERE abs(cur.avg_value::DECIMAL(18, 2) - prev.avg_value::DECIMAL(18, 2)) > CASE cur.metric WHEN 'temperature' THEN 3.0 ELSE 10.0 END
+"""
+
+HEAVY_HITTER_SITES_SQL = f"""
+SELECT metric, rank::INTEGER AS rank, site_id, reading_count FROM (
+  SELECT metric, site_id, count(*) AS reading_count,
+         row_number() OVER (PARTITION BY metric ORDER BY count(*) DESC, site_id) AS rank
+  FROM {_R} WHERE site_id IS NOT NULL GROUP BY metric, site_id
+) WHERE rank <= 5
+"""
+
+TUMBLING_MINUTE_SQL = f"""
+SELECT metric, site_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
+       {_MEAN2.format(s='s', n='n')} AS avg_value, n AS value_count
+FROM (
+  SELECT metric, site_id, epoch_us(event_ts) // 60000000 * 60000000 AS ws, sum({_MICRO}) AS s, count(value) AS n
+  FROM {_R} WHERE event_ts IS NOT NULL GROUP BY ALL
+)
+"""
+
+ALERT_STREAM_SQL = f"""
+SELECT * FROM ({STATUS_BACKFILL_SQL})
+WHERE status IN ('CRITICAL_HOT_HUMID', 'CRITICAL_COLD_DRY', 'WARNING_HOT', 'WARNING_COLD', 'WARNING_HUMID', 'WARNING_DRY')
+"""
+
+WATERMARK_READINGS_SQL = f"""
+SELECT metric, site_id, window_start, window_end, count(*) AS reading_count,
+       {_MEAN2.format(s='sum(' + _MICRO + ')', n='count(value)')} AS avg_value
+FROM ({SLIDING_WINDOWS_SQL}) GROUP BY metric, site_id, window_start, window_end
+"""
+
+READ_TOPIC_SQL = """
+SELECT 'temperature' AS metric, topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts, key, value
+FROM temperature_feed
+UNION ALL
+SELECT 'humidity', topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts), key, value FROM humidity_feed
+"""
+
+ARCHIVE_RAW_FEED_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts, key, value,
+       timezone('UTC', broker_ts)::DATE AS arrival_date, hour(timezone('UTC', broker_ts))::INTEGER AS arrival_hour
+FROM (SELECT * FROM temperature_feed UNION ALL SELECT * FROM humidity_feed)
+"""
+
 REFERENCE_SQL = {
     "normalize_readings": NORMALIZE_READINGS_SQL,
     "ingest_feeds": INGEST_FEEDS_SQL,
@@ -332,4 +541,25 @@ REFERENCE_SQL = {
     "goods_class_exposure": GOODS_CLASS_EXPOSURE_SQL,
     "reading_gaps": READING_GAPS_SQL,
     "warehouse_monitor": STATUS_BACKFILL_SQL,
+    "status_table_merge": STATUS_BACKFILL_SQL,
+    "session_bursts": SESSION_BURSTS_SQL,
+    "stuck_sensor_runs": STUCK_SENSOR_RUNS_SQL,
+    "alert_episodes": ALERT_EPISODES_SQL,
+    "data_completeness": DATA_COMPLETENESS_SQL,
+    "rolling_minute_average": ROLLING_MINUTE_AVERAGE_SQL,
+    "asof_humidity_join": ASOF_HUMIDITY_JOIN_SQL,
+    "interval_pairing": INTERVAL_PAIRING_SQL,
+    "late_reading_audit": LATE_READING_AUDIT_SQL,
+    "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
+    "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
+    "check_conditions_before": CHECK_CONDITIONS_BEFORE_SQL,
+    "spoilage_by_exposure": SPOILAGE_BY_EXPOSURE_SQL,
+    "cusum_drift_alarm": CUSUM_DRIFT_ALARM_SQL,
+    "rate_of_change_alerts": RATE_OF_CHANGE_ALERTS_SQL,
+    "heavy_hitter_sites": HEAVY_HITTER_SITES_SQL,
+    "tumbling_minute_stream": TUMBLING_MINUTE_SQL,
+    "alert_stream": ALERT_STREAM_SQL,
+    "watermark_readings": WATERMARK_READINGS_SQL,
+    "read_topic": READ_TOPIC_SQL,
+    "archive_raw_feed": ARCHIVE_RAW_FEED_SQL,
 }
