@@ -506,7 +506,37 @@ SELECT DISTINCT topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts)
 FROM (SELECT * FROM temperature_feed UNION ALL SELECT * FROM humidity_feed)
 """
 
+# Decoded payload fields; a bare NaN or Infinity token in the value field
+# decodes as that special number.
+DECODE_READINGS_SQL = r"""
+WITH feed AS (
+  SELECT 'temperature' AS metric, 'suhu_val' AS vf, * FROM temperature_feed
+  UNION ALL
+  SELECT 'humidity', 'kelembaban_val', * FROM humidity_feed
+), txt AS (
+  SELECT *, try(decode(value)) AS t0 FROM feed
+), js AS (
+  SELECT *, CASE WHEN json_valid(t1) AND json_type(t1) = 'OBJECT' THEN t1::JSON END AS j
+  FROM (SELECT *, regexp_replace(t0, '(:\s*)-?(NaN|Infinity)(\s*[,}])', '\1null\3', 'g') AS t1 FROM txt)
+)
+SELECT metric, kafka_partition, kafka_offset,
+  CASE WHEN json_type(j, '$.id_lokasi') = 'VARCHAR' THEN json_extract_string(j, '$.id_lokasi')
+       WHEN json_type(j, '$.id_lokasi') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.id_lokasi')::VARCHAR
+  END AS site_raw,
+  CASE WHEN j IS NULL THEN NULL
+       WHEN regexp_matches(t0, '"' || vf || '"\s*:\s*NaN\s*[,}]') THEN 'nan'::DOUBLE
+       WHEN regexp_matches(t0, '"' || vf || '"\s*:\s*-Infinity\s*[,}]') THEN '-inf'::DOUBLE
+       WHEN regexp_matches(t0, '"' || vf || '"\s*:\s*Infinity\s*[,}]') THEN 'inf'::DOUBLE
+       WHEN json_type(j, '$.' || vf) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.' || vf)::DOUBLE
+  END AS value,
+  CASE WHEN json_type(j, '$.timestamp_event') = 'VARCHAR' THEN json_extract_string(j, '$.timestamp_event')
+       WHEN json_type(j, '$.timestamp_event') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(j, '$.timestamp_event')::VARCHAR
+  END AS timestamp_text
+FROM js
+"""
+
 REFERENCE_SQL = {
+    "decode_readings": DECODE_READINGS_SQL,
     "normalize_readings": NORMALIZE_READINGS_SQL,
     "ingest_feeds": INGEST_FEEDS_SQL,
     "payload_validation": PAYLOAD_VALIDATION_SQL,
