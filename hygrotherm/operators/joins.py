@@ -133,39 +133,115 @@ def interval_pairing(readings: DataFrame, within_s: float = 5.0, bucket_s: int =
     )
 
 
+_LOOKBACK_AGGS = ("window_count", "alert_windows", "critical_windows", "max_temperature_avg", "max_humidity_avg")
+
+
+def _lookback_aggs(w) -> list:
+    return [
+        F.count("is_window").over(w).alias("window_count"),
+        F.sum("alert").over(w).alias("alert_windows"),
+        F.sum("critical").over(w).alias("critical_windows"),
+        F.max("temperature_avg").over(w).alias("max_temperature_avg"),
+        F.max("humidity_avg").over(w).alias("max_humidity_avg"),
+    ]
+
+
 def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s: int = 3600,
-                            window_size_s: int = DEFAULT_WINDOW.size_s) -> DataFrame:
+                            window_size_s: int = DEFAULT_WINDOW.size_s, block_s: int = 300) -> DataFrame:
     """For each inspection, its site's window statuses wholly inside the hour before it.
 
-    Checks are unioned with the status rows as probes and a range frame over
-    each site's windows (at most lookback / slide rows) aggregates the
-    look-back, so no check-window pairs are materialised.  A window counts
-    when window_start >= checked_at - lookback and window_end <= checked_at.
+    A window counts when window_start >= checked_at - lookback and
+    window_end <= checked_at, i.e. its start lies in [a, b] with
+    a = checked_at - lookback and b = checked_at - window size.  Each site's
+    windows are cut into blocks of ``block_s``; [a, b] is the tail of a's
+    block, the whole blocks in between and the head of b's block.  Tails and
+    heads are running aggregates inside one (site, block) partition, whole
+    blocks come from a small per-block table, so the cost is linear in the
+    number of windows and no check-window pairs are formed.
     """
-    size_us = window_size_s * 1_000_000
+    us = 1_000_000
+    span_us = (lookback_s - window_size_s) * us
+    block_us = block_s * us
+    gap = span_us // block_us  # b's block minus a's block is gap or gap + 1
+    if gap < 2:
+        raise ValueError("block_s must be at most half of lookback_s - window_size_s")
+
+    def blk(k):
+        return F.floor(k / F.lit(block_us)).cast("long")
+
     s = statuses.where(F.col("site_id").isNotNull()).select(
-        "site_id", F.unix_micros(F.col("window_start")).alias("k"), F.lit(None).cast("bigint").alias("check_id"),
-        F.lit(None).cast("boolean").alias("spoiled"), F.lit(1).alias("is_window"),
+        "site_id", F.unix_micros(F.col("window_start")).alias("k"),
+        F.lit(1).alias("is_window"),
         F.when(is_alert(F.col("status")), 1).otherwise(0).alias("alert"),
         F.when(is_critical(F.col("status")), 1).otherwise(0).alias("critical"),
         "temperature_avg", "humidity_avg",
-    )
-    p = checks.select(
-        "site_id", (F.unix_micros(F.col("checked_at")) - F.lit(size_us)).alias("k"), "check_id", "spoiled",
-        F.lit(None).cast("int").alias("is_window"), F.lit(None).cast("int").alias("alert"),
-        F.lit(None).cast("int").alias("critical"),
+    ).withColumn("blk", blk(F.col("k"))).withColumn("check_id", F.lit(None).cast("bigint"))
+
+    c = checks.select("check_id", "site_id", "spoiled",
+                      (F.unix_micros(F.col("checked_at")) - F.lit(window_size_s * us)).alias("hi"))
+    c = c.withColumn("lo", F.col("hi") - F.lit(span_us))
+
+    def probes(key: str) -> DataFrame:
+        return c.select(
+            "site_id", F.col(key).alias("k"), F.lit(None).cast("int").alias("is_window"),
+            F.lit(None).cast("int").alias("alert"), F.lit(None).cast("int").alias("critical"),
+            F.lit(None).cast("double").alias("temperature_avg"), F.lit(None).cast("double").alias("humidity_avg"),
+            blk(F.col(key)).alias("blk"), "check_id",
+        )
+
+    # Head of b's block: windows with start <= b there.
+    w_up = Window.partitionBy("site_id", "blk").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
+    head = s.unionByName(probes("hi")).select("check_id", *_lookback_aggs(w_up)).where(F.col("check_id").isNotNull())
+    # Tail of a's block: windows with start >= a there (reverse order keeps the frame growing).
+    w_down = Window.partitionBy("site_id", "blk").orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    tail = s.unionByName(probes("lo")).select("check_id", *_lookback_aggs(w_down)).where(F.col("check_id").isNotNull())
+
+    # Whole blocks strictly between a's and b's blocks, from per-block aggregates.
+    blocks = s.groupBy("site_id", "blk").agg(
+        F.count("is_window").alias("n"), F.sum("alert").alias("alert"), F.sum("critical").alias("critical"),
+        F.max("temperature_avg").alias("temperature_avg"), F.max("humidity_avg").alias("humidity_avg"),
+    ).withColumn("check_id", F.lit(None).cast("bigint")).withColumn("d", F.lit(None).cast("long"))
+    mid_probes = c.select(
+        "site_id", blk(F.col("hi")).alias("blk"), F.lit(None).cast("long").alias("n"),
+        F.lit(None).cast("long").alias("alert"), F.lit(None).cast("long").alias("critical"),
         F.lit(None).cast("double").alias("temperature_avg"), F.lit(None).cast("double").alias("humidity_avg"),
+        "check_id", (blk(F.col("hi")) - blk(F.col("lo"))).alias("d"),
     )
-    w = Window.partitionBy("site_id").orderBy("k").rangeBetween(-(lookback_s * 1_000_000 - size_us), 0)
-    u = s.unionByName(p).select(
-        "site_id", "check_id", "spoiled",
-        F.count("is_window").over(w).alias("window_count"),
-        F.coalesce(F.sum("alert").over(w), F.lit(0)).cast("long").alias("alert_windows"),
-        F.coalesce(F.sum("critical").over(w), F.lit(0)).cast("long").alias("critical_windows"),
-        F.max("temperature_avg").over(w).alias("max_temperature_avg"),
-        F.max("humidity_avg").over(w).alias("max_humidity_avg"),
+
+    def block_aggs(w, suffix):
+        return [
+            F.sum("n").over(w).alias(f"n{suffix}"), F.sum("alert").over(w).alias(f"a{suffix}"),
+            F.sum("critical").over(w).alias(f"c{suffix}"), F.max("temperature_avg").over(w).alias(f"t{suffix}"),
+            F.max("humidity_avg").over(w).alias(f"h{suffix}"),
+        ]
+
+    wb = Window.partitionBy("site_id").orderBy("blk")
+    near = wb.rangeBetween(-(gap - 1), -1)   # when b's block is a's block + gap
+    far = wb.rangeBetween(-gap, -1)          # when it is a's block + gap + 1
+    mid = blocks.unionByName(mid_probes).select("check_id", "d", *block_aggs(near, "1"), *block_aggs(far, "2"))
+    mid = mid.where(F.col("check_id").isNotNull())
+    def pick(x):
+        return F.when(F.col("d") == gap, F.col(f"{x}1")).otherwise(F.col(f"{x}2"))
+
+    mid = mid.select(
+        "check_id",
+        pick("n").alias("m_n"), pick("a").alias("m_a"), pick("c").alias("m_c"),
+        pick("t").alias("m_t"), pick("h").alias("m_h"),
     )
-    return u.where(F.col("check_id").isNotNull()).select(
-        "check_id", "site_id", "spoiled", "window_count", "alert_windows", "critical_windows",
-        "max_temperature_avg", "max_humidity_avg",
+
+    h = head.select("check_id", *[F.col(x).alias(f"h_{x}") for x in _LOOKBACK_AGGS])
+    t = tail.select("check_id", *[F.col(x).alias(f"t_{x}") for x in _LOOKBACK_AGGS])
+    j = c.join(h, "check_id").join(t, "check_id").join(mid, "check_id")
+
+    def total(x, m):
+        return (F.coalesce(F.col(f"h_{x}"), F.lit(0)) + F.coalesce(F.col(f"t_{x}"), F.lit(0))
+                + F.coalesce(F.col(m), F.lit(0))).cast("long")
+
+    return j.select(
+        "check_id", "site_id", "spoiled",
+        total("window_count", "m_n").alias("window_count"),
+        total("alert_windows", "m_a").alias("alert_windows"),
+        total("critical_windows", "m_c").alias("critical_windows"),
+        F.greatest(F.col("h_max_temperature_avg"), F.col("t_max_temperature_avg"), F.col("m_t")).alias("max_temperature_avg"),
+        F.greatest(F.col("h_max_humidity_avg"), F.col("t_max_humidity_avg"), F.col("m_h")).alias("max_humidity_avg"),
     )
