@@ -1,13 +1,20 @@
-"""A durable status table keyed by (site_id, window_start), updated by merge.
-
-Each merge writes a complete new version of the table into its own folder and
-then atomically replaces a small pointer file naming the current version.  A
-merge that fails before the pointer moves leaves the table as it was; readers
-always see one whole version.
+"""Durable status tables, updated by merge.
+
+The site-window status table is keyed by (site_id, window_start) and laid out
+by UTC day of window_start.  Each merge rewrites only the days its batch
+touches: it reads those days, replaces the rows whose key the batch carries,
+writes the days into a new folder and then atomically replaces a small
+pointer file that holds the table's manifest (day -> folder).  A merge that
+fails before the pointer moves leaves the table as it was; readers always see
+one whole version, and untouched days are never rewritten.
+
+The current-status table (one row per site) is small and is rewritten whole
+on each upsert, with the same pointer swap.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +23,8 @@ from pyspark.sql import functions as F
 from hygrotherm.plans.backfill import STATUS_COLUMNS
 
 _POINTER = "_CURRENT"
+_DAY = "window_day"
+_DAY_US = 86_400 * 1_000_000
 _STATUS_SCHEMA = (
     "site_id string, window_start timestamp, window_end timestamp, "
     "temperature_avg double, humidity_avg double, status string"
@@ -28,7 +37,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
+def _read_pointer(spark: SparkSession, table: str) -> str | None:
     fs, _, jvm = _fs(spark, table)
     ptr = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}")
     if not fs.exists(ptr):
@@ -36,25 +45,23 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     stream = fs.open(ptr)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine().strip()
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines).strip()
     finally:
         stream.close()
 
 
-def read_status_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current version of the table (empty when it has none yet)."""
-    v = current_version(spark, table)
-    if v is None:
-        return spark.createDataFrame([], _STATUS_SCHEMA)
-    return spark.read.parquet(f"{table}/{v}").select(*STATUS_COLUMNS)
-
-
-def _publish(spark: SparkSession, table: str, version: str) -> None:
+def _publish(spark: SparkSession, table: str, content: str) -> None:
     fs, _, jvm = _fs(spark, table)
+    data = bytearray(content.encode("utf-8"))
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}.{uuid.uuid4().hex}")
     out = fs.create(tmp, True)
     try:
-        out.write(bytearray(version.encode("utf-8")))
+        out.write(data)
     finally:
         out.close()
     ptr = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}")
@@ -63,27 +70,65 @@ def _publish(spark: SparkSession, table: str, version: str) -> None:
     if not fs.rename(tmp, ptr):
         out = fs.create(ptr, True)
         try:
-            out.write(bytearray(version.encode("utf-8")))
+            out.write(data)
         finally:
             out.close()
 
 
+def window_day(ts):
+    """UTC day number (days since 1970-01-01) of a timestamp, independent of the session time zone."""
+    return F.floor(F.unix_micros(ts) / F.lit(_DAY_US)).cast("int")
+
+
+def status_manifest(spark: SparkSession, table: str) -> dict[int, str]:
+    """The current version of the status table: UTC day number -> folder holding that day."""
+    text = _read_pointer(spark, table)
+    if not text:
+        return {}
+    return {int(d): v for d, v in json.loads(text)["days"].items()}
+
+
+def _day_paths(table: str, manifest: dict[int, str], days=None) -> list[str]:
+    wanted = manifest.keys() if days is None else [d for d in days if d in manifest]
+    return [f"{table}/{manifest[d]}/{_DAY}={d}" for d in sorted(wanted)]
+
+
+def read_status_table(spark: SparkSession, table: str, days=None) -> DataFrame:
+    """The current table, or only the given UTC day numbers (empty when it has none yet)."""
+    paths = _day_paths(table, status_manifest(spark, table), days)
+    if not paths:
+        return spark.createDataFrame([], _STATUS_SCHEMA)
+    return spark.read.schema(_STATUS_SCHEMA).parquet(*paths).select(*STATUS_COLUMNS)
+
+
 def merge_statuses(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upsert ``batch`` (each key once) into ``table``; returns the new table contents.
 
     Rows of the table whose (site_id, window_start) appears in the batch are
     replaced (NULL site ids match each other); other rows are kept; new keys
-    are inserted.  The anti-join and the union are planned by Spark; the
-    rewrite is one distributed write.
+    are inserted.  Only the days present in the batch are read and written:
+    the anti-join and the union are planned by Spark over those days, and the
+    rows are range-partitioned by (day, site, window start) before the write,
+    so each task writes into one or two day folders however the rows are
+    spread and a day with many rows is split across tasks.  The list of
+    touched days fetched to the driver holds one number per UTC day, so its
+    size is bounded by the batch's time span, not by its row count.
     """
-    existing = read_status_table(spark, table)
-    b = batch.select(*STATUS_COLUMNS)
+    manifest = status_manifest(spark, table)
+    b = batch.select(*STATUS_COLUMNS).withColumn(_DAY, window_day(F.col("window_start")))
+    days = [r[0] for r in b.select(_DAY).distinct().collect()]
+    if None in days:
+        raise ValueError("window_start is part of the status key and must not be NULL")
+    if not days:
+        return read_status_table(spark, table)
+    existing = read_status_table(spark, table, days)
     cond = existing["site_id"].eqNullSafe(b["site_id"]) & (existing["window_start"] == b["window_start"])
-    kept = existing.join(b, cond, "left_anti")
-    merged = kept.unionByName(b)
+    kept = existing.join(b, cond, "left_anti").withColumn(_DAY, window_day(F.col("window_start")))
+    merged = kept.unionByName(b).repartitionByRange(_DAY, "site_id", "window_start")
     version = f"v-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{table}/{version}")
-    _publish(spark, table, version)
+    merged.write.partitionBy(_DAY).parquet(f"{table}/{version}")
+    manifest.update({d: version for d in days})
+    _publish(spark, table, json.dumps({"days": {str(d): v for d, v in sorted(manifest.items())}}))
     return read_status_table(spark, table)
 
 
@@ -92,7 +137,7 @@ _CURRENT_COLUMNS = STATUS_COLUMNS + ["last_alert_window_start"]
 
 
 def read_current_status(spark: SparkSession, table: str) -> DataFrame:
-    v = current_version(spark, table)
+    v = _read_pointer(spark, table)
     if v is None:
         return spark.createDataFrame([], _CURRENT_SCHEMA)
     return spark.read.parquet(f"{table}/{v}").select(*_CURRENT_COLUMNS)

@@ -150,6 +150,37 @@ def test_status_table_merge_equals_backfill(spark, base, statuses):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, statuses.collect()), key=repr)
 
 
+def test_status_table_merge_rewrites_only_touched_days(spark, scratch_dir):
+    from hygrotherm.sources import status_table
+
+    def row(site, day, sec, status):
+        start = dt.datetime(2024, 3, day, 12, 0, sec)
+        return (site, start, start + dt.timedelta(seconds=15), 20.0, 55.0, status)
+
+    schema = "site_id string, window_start timestamp, window_end timestamp, " \
+             "temperature_avg double, humidity_avg double, status string"
+    table = scratch_dir + "/statuses"
+    # Three days; the NULL site is a key of its own.
+    first = [row("a", 1, 0, "OPTIMAL"), row("a", 2, 0, "OPTIMAL"), row(None, 2, 5, "OPTIMAL"), row("b", 3, 0, "OPTIMAL")]
+    status_table.merge_statuses(spark, table, spark.createDataFrame(first, schema))
+    before = status_table.status_manifest(spark, table)
+    assert len(before) == 3
+    # Replace two keys of day 2 and add one key on a new day 4.
+    second = [row(None, 2, 5, "WARNING_HOT"), row("a", 2, 0, "WARNING_DRY"), row("c", 4, 0, "OPTIMAL")]
+    got = status_table.merge_statuses(spark, table, spark.createDataFrame(second, schema))
+    after = status_table.status_manifest(spark, table)
+
+    def day(d):
+        return (dt.date(2024, 3, d) - dt.date(1970, 1, 1)).days
+
+    assert after[day(1)] == before[day(1)] and after[day(3)] == before[day(3)]
+    assert after[day(2)] != before[day(2)] and day(4) in after
+    want = {(r[0], r[1]): r[5] for r in first}
+    want.update({(r[0], r[1]): r[5] for r in second})
+    assert {(r.site_id, r.window_start): r.status for r in got.collect()} == want
+    assert got.count() == len(want)
+
+
 def test_archive_is_idempotent(spark, base, scratch_dir):
     from hygrotherm.sources.messages import archive_raw_feed
     from hygrotherm.sources.tables import read_feeds
