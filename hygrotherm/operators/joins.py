@@ -133,19 +133,6 @@ def interval_pairing(readings: DataFrame, within_s: float = 5.0, bucket_s: int =
     )
 
 
-_LOOKBACK_AGGS = ("window_count", "alert_windows", "critical_windows", "max_temperature_avg", "max_humidity_avg")
-
-
-def _lookback_aggs(w) -> list:
-    return [
-        F.count("is_window").over(w).alias("window_count"),
-        F.sum("alert").over(w).alias("alert_windows"),
-        F.sum("critical").over(w).alias("critical_windows"),
-        F.max("temperature_avg").over(w).alias("max_temperature_avg"),
-        F.max("humidity_avg").over(w).alias("max_humidity_avg"),
-    ]
-
-
 def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s: int = 3600,
                             window_size_s: int = DEFAULT_WINDOW.size_s, block_s: int = 300) -> DataFrame:
     """For each inspection, its site's window statuses wholly inside the hour before it.
@@ -154,10 +141,17 @@ def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s:
     window_end <= checked_at, i.e. its start lies in [a, b] with
     a = checked_at - lookback and b = checked_at - window size.  Each site's
     windows are cut into blocks of ``block_s``; [a, b] is the tail of a's
-    block, the whole blocks in between and the head of b's block.  Tails and
-    heads are running aggregates inside one (site, block) partition, whole
-    blocks come from a small per-block table, so the cost is linear in the
-    number of windows and no check-window pairs are formed.
+    block, the whole blocks in between and the head of b's block.
+
+    Heads and tails are running aggregates inside one (site, block)
+    partition: the windows and both probes of every check go through one
+    shuffle, and an ascending and a descending frame are evaluated over it.
+    Whole blocks come from a per-block table (partially aggregated before
+    its shuffle) with a frame over each site's blocks, whose length is
+    bounded by the time span, not by the reading volume.  The three partial
+    summaries of a check are combined by one aggregate on check_id, so the
+    cost is linear in windows plus checks and no check-window pairs are
+    formed.
     """
     us = 1_000_000
     span_us = (lookback_s - window_size_s) * us
@@ -169,79 +163,78 @@ def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s:
     def blk(k):
         return F.floor(k / F.lit(block_us)).cast("long")
 
+    def no(t):
+        return F.lit(None).cast(t)
+
     s = statuses.where(F.col("site_id").isNotNull()).select(
         "site_id", F.unix_micros(F.col("window_start")).alias("k"),
-        F.lit(1).alias("is_window"),
-        F.when(is_alert(F.col("status")), 1).otherwise(0).alias("alert"),
-        F.when(is_critical(F.col("status")), 1).otherwise(0).alias("critical"),
-        "temperature_avg", "humidity_avg",
-    ).withColumn("blk", blk(F.col("k"))).withColumn("check_id", F.lit(None).cast("bigint"))
+        F.lit(1).alias("n"),
+        F.when(is_alert(F.col("status")), 1).otherwise(0).alias("a"),
+        F.when(is_critical(F.col("status")), 1).otherwise(0).alias("c"),
+        F.col("temperature_avg").alias("t"), F.col("humidity_avg").alias("h"),
+    ).withColumn("blk", blk(F.col("k")))
 
     c = checks.select("check_id", "site_id", "spoiled",
                       (F.unix_micros(F.col("checked_at")) - F.lit(window_size_s * us)).alias("hi"))
     c = c.withColumn("lo", F.col("hi") - F.lit(span_us))
 
-    def probes(key: str) -> DataFrame:
+    # role 0: a window; role 1: probe at b (head of its block); role 2: probe at a (tail).
+    windows_rows = s.select(
+        "site_id", "k", "blk", "n", "a", "c", "t", "h",
+        F.lit(0).alias("role"), no("bigint").alias("check_id"), no("boolean").alias("spoiled"),
+    )
+
+    def probes(key: str, role: int) -> DataFrame:
         return c.select(
-            "site_id", F.col(key).alias("k"), F.lit(None).cast("int").alias("is_window"),
-            F.lit(None).cast("int").alias("alert"), F.lit(None).cast("int").alias("critical"),
-            F.lit(None).cast("double").alias("temperature_avg"), F.lit(None).cast("double").alias("humidity_avg"),
-            blk(F.col(key)).alias("blk"), "check_id",
+            "site_id", F.col(key).alias("k"), blk(F.col(key)).alias("blk"),
+            no("int").alias("n"), no("int").alias("a"), no("int").alias("c"),
+            no("double").alias("t"), no("double").alias("h"),
+            F.lit(role).alias("role"), "check_id", "spoiled",
         )
 
-    # Head of b's block: windows with start <= b there.
-    w_up = Window.partitionBy("site_id", "blk").orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
-    head = s.unionByName(probes("hi")).select("check_id", *_lookback_aggs(w_up)).where(F.col("check_id").isNotNull())
-    # Tail of a's block: windows with start >= a there (reverse order keeps the frame growing).
-    w_down = Window.partitionBy("site_id", "blk").orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    tail = s.unionByName(probes("lo")).select("check_id", *_lookback_aggs(w_down)).where(F.col("check_id").isNotNull())
+    u = windows_rows.unionByName(probes("hi", 1)).unionByName(probes("lo", 2))
+    part = Window.partitionBy("site_id", "blk")
+    up = part.orderBy("k").rangeBetween(Window.unboundedPreceding, 0)
+    # Reverse order keeps the tail's frame growing from the block's end.
+    down = part.orderBy(F.col("k").desc()).rangeBetween(Window.unboundedPreceding, 0)
+
+    def edge(x, agg):
+        return F.when(F.col("role") == 1, agg(x).over(up)).otherwise(agg(x).over(down)).alias(x)
+
+    edges = u.select(
+        "check_id", "site_id", "spoiled", "role",
+        F.when(F.col("role") == 1, F.count("n").over(up)).otherwise(F.count("n").over(down)).alias("n"),
+        edge("a", F.sum), edge("c", F.sum), edge("t", F.max), edge("h", F.max),
+    ).where(F.col("role") > 0).drop("role")
 
     # Whole blocks strictly between a's and b's blocks, from per-block aggregates.
     blocks = s.groupBy("site_id", "blk").agg(
-        F.count("is_window").alias("n"), F.sum("alert").alias("alert"), F.sum("critical").alias("critical"),
-        F.max("temperature_avg").alias("temperature_avg"), F.max("humidity_avg").alias("humidity_avg"),
-    ).withColumn("check_id", F.lit(None).cast("bigint")).withColumn("d", F.lit(None).cast("long"))
+        F.count("n").alias("n"), F.sum("a").alias("a"), F.sum("c").alias("c"),
+        F.max("t").alias("t"), F.max("h").alias("h"),
+    ).select("site_id", "blk", "n", "a", "c", "t", "h",
+             no("bigint").alias("check_id"), no("boolean").alias("spoiled"), no("long").alias("d"))
     mid_probes = c.select(
-        "site_id", blk(F.col("hi")).alias("blk"), F.lit(None).cast("long").alias("n"),
-        F.lit(None).cast("long").alias("alert"), F.lit(None).cast("long").alias("critical"),
-        F.lit(None).cast("double").alias("temperature_avg"), F.lit(None).cast("double").alias("humidity_avg"),
-        "check_id", (blk(F.col("hi")) - blk(F.col("lo"))).alias("d"),
+        "site_id", blk(F.col("hi")).alias("blk"), no("long").alias("n"), no("long").alias("a"),
+        no("long").alias("c"), no("double").alias("t"), no("double").alias("h"),
+        "check_id", "spoiled", (blk(F.col("hi")) - blk(F.col("lo"))).alias("d"),
     )
-
-    def block_aggs(w, suffix):
-        return [
-            F.sum("n").over(w).alias(f"n{suffix}"), F.sum("alert").over(w).alias(f"a{suffix}"),
-            F.sum("critical").over(w).alias(f"c{suffix}"), F.max("temperature_avg").over(w).alias(f"t{suffix}"),
-            F.max("humidity_avg").over(w).alias(f"h{suffix}"),
-        ]
-
     wb = Window.partitionBy("site_id").orderBy("blk")
     near = wb.rangeBetween(-(gap - 1), -1)   # when b's block is a's block + gap
     far = wb.rangeBetween(-gap, -1)          # when it is a's block + gap + 1
-    mid = blocks.unionByName(mid_probes).select("check_id", "d", *block_aggs(near, "1"), *block_aggs(far, "2"))
-    mid = mid.where(F.col("check_id").isNotNull())
-    def pick(x):
-        return F.when(F.col("d") == gap, F.col(f"{x}1")).otherwise(F.col(f"{x}2"))
-
-    mid = mid.select(
-        "check_id",
-        pick("n").alias("m_n"), pick("a").alias("m_a"), pick("c").alias("m_c"),
-        pick("t").alias("m_t"), pick("h").alias("m_h"),
-    )
 
-    h = head.select("check_id", *[F.col(x).alias(f"h_{x}") for x in _LOOKBACK_AGGS])
-    t = tail.select("check_id", *[F.col(x).alias(f"t_{x}") for x in _LOOKBACK_AGGS])
-    j = c.join(h, "check_id").join(t, "check_id").join(mid, "check_id")
-
-    def total(x, m):
-        return (F.coalesce(F.col(f"h_{x}"), F.lit(0)) + F.coalesce(F.col(f"t_{x}"), F.lit(0))
-                + F.coalesce(F.col(m), F.lit(0))).cast("long")
-
-    return j.select(
-        "check_id", "site_id", "spoiled",
-        total("window_count", "m_n").alias("window_count"),
-        total("alert_windows", "m_a").alias("alert_windows"),
-        total("critical_windows", "m_c").alias("critical_windows"),
-        F.greatest(F.col("h_max_temperature_avg"), F.col("t_max_temperature_avg"), F.col("m_t")).alias("max_temperature_avg"),
-        F.greatest(F.col("h_max_humidity_avg"), F.col("t_max_humidity_avg"), F.col("m_h")).alias("max_humidity_avg"),
+    def inner(x, agg):
+        return F.when(F.col("d") == gap, agg(x).over(near)).otherwise(agg(x).over(far)).alias(x)
+
+    mid = blocks.unionByName(mid_probes).select(
+        "check_id", "site_id", "spoiled", "d",
+        inner("n", F.sum), inner("a", F.sum), inner("c", F.sum), inner("t", F.max), inner("h", F.max),
+    ).where(F.col("d").isNotNull()).drop("d")
+
+    parts = edges.unionByName(mid)
+    return parts.groupBy("check_id", "site_id", "spoiled").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("window_count"),
+        F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("alert_windows"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("critical_windows"),
+        F.max("t").alias("max_temperature_avg"),
+        F.max("h").alias("max_humidity_avg"),
     )

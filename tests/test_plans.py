@@ -1,9 +1,17 @@
 """Physical-plan checks: column pruning at the scan, one shuffle for alignment, no Python in the plan."""
 
+import pytest
+
 from hygrotherm.plans import jobs
 from tests.conftest import data_dir
 
 
+@pytest.fixture(autouse=True)
+def uncached(spark):
+    # Plans are checked as planned from the tables, not from data other tests cached.
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
