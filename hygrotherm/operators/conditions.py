@@ -2,7 +2,8 @@
 
 All are projections over aligned windows (no shuffle).  Bands default to the
 standard profile; ``site_band_status`` looks up each site's own profile with a
-broadcast join against the fixed-size profile table.
+broadcast join against the per-profile limits table once its row count is
+known to be small.
 """
 
 from __future__ import annotations
@@ -91,6 +92,25 @@ def band_table(band_profiles: DataFrame) -> DataFrame:
     )
 
 
+# Largest number of band profiles whose limits table is broadcast (one row per
+# profile, nine short columns: well under a megabyte).
+MAX_BROADCAST_PROFILES = 10_000
+
+
+def profile_limits(band_profiles: DataFrame) -> DataFrame:
+    """The per-profile limits table, broadcast only when its counted size is within the bound.
+
+    Almost every window maps to a few profiles, so a shuffle join on the
+    profile would send most of the windows to one task; broadcasting the
+    counted table avoids that.  Past the bound the join is left to the
+    planner, whose adaptive skew handling splits the hot profile.
+    """
+    table = band_table(band_profiles)
+    if table.count() <= MAX_BROADCAST_PROFILES:
+        return F.broadcast(table)
+    return table
+
+
 def site_band_status(aligned: DataFrame, sites: DataFrame, band_profiles: DataFrame) -> DataFrame:
     """Classify each site-window with the limits of the site's own band profile.
 
@@ -98,15 +118,15 @@ def site_band_status(aligned: DataFrame, sites: DataFrame, band_profiles: DataFr
     'standard' when that is NULL or the site is not registered (NULL site
     included).  The registry join is left to the planner, which broadcasts it
     only while its measured size is under the broadcast threshold and
-    otherwise shuffles; the profile table is fixed-size configuration and is
-    always broadcast.
+    otherwise shuffles; the per-profile limits go through
+    :func:`profile_limits`.
     """
     registry = sites.select("site_id", F.col("band_profile"))
     with_profile = aligned.join(registry, aligned["site_id"].eqNullSafe(registry["site_id"]) & registry["site_id"].isNotNull(), "left").select(
         *[aligned[c] for c in ALIGNED_COLUMNS],
         F.coalesce(registry["band_profile"], F.lit("standard")).alias("profile"),
     )
-    joined = with_profile.join(F.broadcast(band_table(band_profiles)), "profile", "left")
+    joined = with_profile.join(profile_limits(band_profiles), "profile", "left")
     tb = {c: F.col(f"t_{c}") for c in _LIMITS}
     hb = {c: F.col(f"h_{c}") for c in _LIMITS}
     return joined.select(

@@ -8,12 +8,13 @@ small; the planner picks broadcast or shuffle from their measured sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrotherm.config import METRICS
 from hygrotherm.functions.quantiles import nearest_rank
 from hygrotherm.functions.timeparse import floor_time, seconds_between
+from hygrotherm.operators.sequences import session_bursts
 
 
 def payload_validation(ingested: DataFrame) -> DataFrame:
@@ -197,3 +198,59 @@ def data_completeness(readings: DataFrame, sites: DataFrame, slot_s: int = 5) ->
         F.coalesce(F.col("slots_with_data"), F.lit(0)).cast("long").alias("slots_with_data"),
         (F.coalesce(F.col("slots_with_data"), F.lit(0)) / F.lit(float(per_slot_hour))).alias("completeness"),
     )
+
+
+def site_uptime_daily(readings: DataFrame, sites: DataFrame, gap_s: float = 30.0) -> DataFrame:
+    """Per registered site and UTC day: time covered by reading sessions of each metric and of both at once.
+
+    A metric is up at a site from each usable reading until the next one,
+    as long as the silence is at most ``gap_s``, and for ``gap_s`` after the
+    last reading of a session (sessions as in ``session_bursts``, cut per
+    site and metric).  Sessions are split at UTC midnights; per (site, day)
+    the starts and ends of the pieces are swept in time order with a running
+    count of metrics up, and the time with both up is the site's uptime.
+    Sessions of one metric never overlap and each lasts at least ``gap_s``,
+    so a site-day holds at most 2 x 86400 / ``gap_s`` pieces however many
+    readings the site sends: one shuffle on (site, day) for the sweep and its
+    totals.  ``uptime_share`` is the uptime over the whole day.  Days on
+    which a site sent no usable reading have no row.
+    """
+    day_us = 86_400 * 1_000_000
+    usable = readings.where(F.col("value").isNotNull() & F.col("event_ts").isNotNull() & F.col("site_id").isNotNull())
+    usable = usable.join(sites.select("site_id"), "site_id", "left_semi")
+    sessions = session_bursts(usable, gap_s, keys=("metric", "site_id"))
+    start = F.unix_micros(F.col("session_start"))
+    end = F.unix_micros(F.col("session_end"))
+    day = F.explode(F.sequence(F.floor(start / F.lit(day_us)), F.floor((end - F.lit(1)) / F.lit(day_us))))
+    pieces = sessions.select("metric", "site_id", start.alias("s"), end.alias("e"), day.alias("day")).select(
+        "metric", "site_id", "day",
+        F.greatest(F.col("s"), F.col("day") * F.lit(day_us)).alias("ps"),
+        F.least(F.col("e"), (F.col("day") + F.lit(1)) * F.lit(day_us)).alias("pe"),
+    )
+    events = pieces.select(
+        "metric", "site_id", "day", F.col("ps").alias("ts"), F.lit(1).alias("delta"),
+        (F.col("pe") - F.col("ps")).alias("piece_us"),
+    ).unionByName(pieces.select(
+        "metric", "site_id", "day", F.col("pe").alias("ts"), F.lit(-1).alias("delta"), F.lit(0).cast("long").alias("piece_us"),
+    ))
+    w = Window.partitionBy("site_id", "day").orderBy("ts", "delta")
+    swept = events.select(
+        "metric", "site_id", "day", "piece_us",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("up"),
+        (F.lead("ts").over(w) - F.col("ts")).alias("until_next"),
+    )
+
+    def total_s(us, name):
+        return (F.coalesce(F.sum(us), F.lit(0)) / F.lit(1_000_000.0)).alias(name)
+
+    out = swept.groupBy("site_id", "day").agg(
+        total_s(F.when(F.col("metric") == "temperature", F.col("piece_us")), "temperature_up_s"),
+        total_s(F.when(F.col("metric") == "humidity", F.col("piece_us")), "humidity_up_s"),
+        total_s(F.when(F.col("up") == 2, F.col("until_next")), "both_up_s"),
+    )
+    return out.select(
+        "site_id", F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        "temperature_up_s", "humidity_up_s", "both_up_s",
+        (F.col("both_up_s") / F.lit(86_400.0)).alias("uptime_share"),
+    )
+

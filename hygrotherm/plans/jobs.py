@@ -322,6 +322,11 @@ def data_completeness(spark: SparkSession, base: str) -> DataFrame:
     return quality.data_completeness(_readings(spark, base), read_sites(spark, base))
 
 
+def site_uptime_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per registered site and UTC day, time covered by reading sessions of each metric and of both."""
+    return quality.site_uptime_daily(_readings(spark, base), read_sites(spark, base))
+
+
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Hourly count, min, max and mean per metric and site."""
     return stats.hourly_rollup(_readings(spark, base))
