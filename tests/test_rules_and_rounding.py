@@ -101,3 +101,32 @@ def test_encode_then_decode_round_trip(spark):
     back = sorted((x.metric, x.site_id, x.value, x.event_ts) for x in normalize_readings(feed).collect())
     want = sorted((m, s, None if v is None else round(v, 2) + 0.0, t) for m, s, v, t in rows)
     assert back == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publish_readings_round_trip(spark, scale, scratch_dir):
+    from collections import Counter
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hygrotherm.config import METRICS
+    from hygrotherm.plans import jobs
+    from tests import brute
+    from tests.conftest import data_dir
+
+    base = data_dir(scale)
+    metric_of = {m.topic: m.name for m in METRICS}
+    got = Counter()
+    for msg in jobs.publish_readings(spark, base, scratch_dir + "/published").collect():
+        assert msg.key is None
+        metric = metric_of[msg.topic]
+        ok, site, value, ts = brute.decode(msg.value, metric)
+        assert ok
+        got[(metric, site, value, brute.parse_ts(ts))] += 1
+    want = Counter()
+    for r in brute.readings(base):
+        if r["site_id"] is not None and r["event_ts"] is not None:
+            v = r["value"]
+            if v is not None:
+                v = float(Decimal(repr(v)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+            want[(r["metric"], r["site_id"], v, r["event_ts"])] += 1
+    assert got == want
