@@ -35,10 +35,14 @@ def write_status_table(statuses: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the days present in this output,
     so re-running a span replaces earlier output for that span and leaves
-    other days alone.
+    other days alone.  Rows are range-partitioned by (day, site, window start)
+    before the write, so each task writes into one or two day folders (about
+    tasks + days files instead of tasks x days) and a day with many rows is
+    split across tasks.
     """
     (
         statuses.withColumn("day", F.to_date(F.to_utc_timestamp(F.col("window_start"), F.current_timezone())))
+        .repartitionByRange("day", "site_id", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
