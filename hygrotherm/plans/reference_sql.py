@@ -535,6 +535,42 @@ SELECT metric, kafka_partition, kafka_offset,
 FROM js
 """
 
+# Per registered site and UTC day: time covered by reading sessions (30 s gap)
+# of each metric, and by both at once, from a sweep over the day's pieces.
+SITE_UPTIME_DAILY_SQL = f"""
+WITH r AS (
+  SELECT metric, site_id, epoch_us(event_ts) AS us FROM {_R}
+  WHERE value IS NOT NULL AND event_ts IS NOT NULL AND site_id IS NOT NULL
+    AND site_id IN (SELECT site_id FROM sites)
+),
+f AS (
+  SELECT *, CASE WHEN lag(us) OVER w IS NULL OR us - lag(us) OVER w > 30000000 THEN 1 ELSE 0 END AS new
+  FROM r WINDOW w AS (PARTITION BY metric, site_id ORDER BY us)
+),
+g AS (SELECT *, sum(new) OVER (PARTITION BY metric, site_id ORDER BY us ROWS UNBOUNDED PRECEDING) AS gid FROM f),
+s AS (SELECT metric, site_id, min(us) AS s, max(us) + 30000000 AS e FROM g GROUP BY metric, site_id, gid),
+d AS (SELECT metric, site_id, s, e, unnest(range(s // 86400000000, (e - 1) // 86400000000 + 1)) AS d FROM s),
+p AS (
+  SELECT metric, site_id, d, greatest(s, d * 86400000000) AS ps, least(e, (d + 1) * 86400000000) AS pe FROM d
+),
+ev AS (
+  SELECT metric, site_id, d, ps AS ts, 1 AS delta, pe - ps AS piece FROM p
+  UNION ALL
+  SELECT metric, site_id, d, pe AS ts, -1 AS delta, 0 AS piece FROM p
+),
+sw AS (
+  SELECT *, sum(delta) OVER (PARTITION BY site_id, d ORDER BY ts, delta ROWS UNBOUNDED PRECEDING) AS up,
+         lead(ts) OVER (PARTITION BY site_id, d ORDER BY ts, delta) - ts AS nxt
+  FROM ev
+)
+SELECT site_id, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+  CAST(coalesce(sum(CASE WHEN metric = 'temperature' THEN piece END), 0) AS DOUBLE) / 1000000 AS temperature_up_s,
+  CAST(coalesce(sum(CASE WHEN metric = 'humidity' THEN piece END), 0) AS DOUBLE) / 1000000 AS humidity_up_s,
+  CAST(coalesce(sum(CASE WHEN up = 2 THEN nxt END), 0) AS DOUBLE) / 1000000 AS both_up_s,
+  CAST(coalesce(sum(CASE WHEN up = 2 THEN nxt END), 0) AS DOUBLE) / 1000000 / 86400 AS uptime_share
+FROM sw GROUP BY site_id, d
+"""
+
 REFERENCE_SQL = {
     "decode_readings": DECODE_READINGS_SQL,
     "normalize_readings": NORMALIZE_READINGS_SQL,
@@ -579,6 +615,8 @@ REFERENCE_SQL = {
     "rolling_minute_average": ROLLING_MINUTE_AVERAGE_SQL,
     "asof_humidity_join": ASOF_HUMIDITY_JOIN_SQL,
     "interval_pairing": INTERVAL_PAIRING_SQL,
+    "interval_pairing_stream": INTERVAL_PAIRING_SQL,
+    "site_uptime_daily": SITE_UPTIME_DAILY_SQL,
     "late_reading_audit": LATE_READING_AUDIT_SQL,
     "arrival_lag_profile": ARRIVAL_LAG_PROFILE_SQL,
     "zscore_anomalies": ZSCORE_ANOMALIES_SQL,
