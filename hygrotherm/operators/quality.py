@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hygrotherm.config import METRICS
 from hygrotherm.functions.quantiles import nearest_rank
+from hygrotherm.session import materialize
 from hygrotherm.functions.timeparse import floor_time, seconds_between
 from hygrotherm.operators.sequences import session_bursts
 
@@ -110,6 +111,9 @@ def arrival_lag_profile(readings: DataFrame, delay_s: float = 20.0) -> DataFrame
     lagged = readings.where(F.col("event_ts").isNotNull()).select(
         "metric", "site_id", seconds_between(F.col("broker_ts"), F.col("event_ts")).alias("lag_s")
     )
+    # The counts, the range sampling and the sorted pass all read these
+    # narrow rows, so the payloads are decoded once.
+    lagged = materialize(lagged)
     stats = lagged.groupBy("metric", "site_id").agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count_if(F.col("lag_s") > delay_s).alias("late_count"),

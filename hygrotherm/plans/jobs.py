@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hygrotherm.config import HUMIDITY, TEMPERATURE
 from hygrotherm.operators import conditions, joins, quality, readings as rd, sequences, series, stats, windows
 from hygrotherm.plans import backfill, models, reports
-from hygrotherm.session import scratch_path
+from hygrotherm.session import materialize, scratch_path
 from hygrotherm.sources import messages, status_table
 from hygrotherm.sources.tables import read_band_profiles, read_feeds, read_goods_checks, read_sites
 
@@ -32,6 +32,23 @@ def _statuses(spark: SparkSession, base: str) -> DataFrame:
     return backfill.status_backfill(spark, base)
 
 
+# Jobs whose plans read their input in several branches (a sequence pass and
+# its boundary summaries, a statistic and the rows it is applied to) take it
+# from these: the input is computed once and written to the checkpoint
+# folder, so JSON payloads are decoded, or windows aggregated, only once.
+
+def _readings_once(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(_readings(spark, base))
+
+
+def _statuses_once(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(_statuses(spark, base))
+
+
+def _window_averages_once(spark: SparkSession, base: str) -> DataFrame:
+    return materialize(windows.window_average(_readings(spark, base)))
+
+
 # Decoding and validation -------------------------------------------------
 
 def decode_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -191,7 +208,7 @@ def goods_class_exposure(spark: SparkSession, base: str) -> DataFrame:
 
 def check_conditions_before(spark: SparkSession, base: str) -> DataFrame:
     """For each goods inspection, its site's window statuses in the hour before it."""
-    return joins.check_conditions_before(read_goods_checks(spark, base), _statuses(spark, base))
+    return joins.check_conditions_before(read_goods_checks(spark, base), _statuses_once(spark, base))
 
 
 def spoilage_by_exposure(spark: SparkSession, base: str) -> DataFrame:
@@ -274,17 +291,17 @@ def arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def late_reading_audit(spark: SparkSession, base: str) -> DataFrame:
     """Readings arriving more than 20 s behind their source's event-time front."""
-    return sequences.late_reading_audit(_readings(spark, base))
+    return sequences.late_reading_audit(_readings_once(spark, base))
 
 
 def late_rows_side_output(spark: SparkSession, base: str) -> DataFrame:
     """Readings a watermarked monitor would drop as wholly late, kept as a side table."""
-    return sequences.late_rows_side_output(_readings(spark, base))
+    return sequences.late_rows_side_output(_readings_once(spark, base))
 
 
 def reading_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Silences over 60 s between consecutive readings of a site and metric."""
-    return sequences.reading_gaps(_readings(spark, base))
+    return sequences.reading_gaps(_readings_once(spark, base))
 
 
 def session_bursts(spark: SparkSession, base: str) -> DataFrame:
@@ -294,12 +311,12 @@ def session_bursts(spark: SparkSession, base: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, base: str) -> DataFrame:
     """Runs of ten or more consecutive identical values of a site and metric."""
-    return sequences.stuck_sensor_runs(_readings(spark, base))
+    return sequences.stuck_sensor_runs(_readings_once(spark, base))
 
 
 def rolling_minute_average(spark: SparkSession, base: str) -> DataFrame:
     """Each reading with the trailing one-minute mean of its site's metric."""
-    return sequences.rolling_minute_average(_readings(spark, base))
+    return sequences.rolling_minute_average(_readings_once(spark, base))
 
 
 def silent_sites(spark: SparkSession, base: str) -> DataFrame:
@@ -319,12 +336,12 @@ def retired_site_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def data_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Share of each hour's 5 s slots in which a registered site reported a metric."""
-    return quality.data_completeness(_readings(spark, base), read_sites(spark, base))
+    return quality.data_completeness(_readings_once(spark, base), read_sites(spark, base))
 
 
 def site_uptime_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per registered site and UTC day, time covered by reading sessions of each metric and of both."""
-    return quality.site_uptime_daily(_readings(spark, base), read_sites(spark, base))
+    return quality.site_uptime_daily(_readings_once(spark, base), read_sites(spark, base))
 
 
 def hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -364,17 +381,17 @@ def sampled_readings(spark: SparkSession, base: str) -> DataFrame:
 
 def zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Readings more than four standard deviations from their site's mean."""
-    return stats.zscore_anomalies(_readings(spark, base))
+    return stats.zscore_anomalies(_readings_once(spark, base))
 
 
 def asof_humidity_join(spark: SparkSession, base: str) -> DataFrame:
     """Each temperature reading with the latest same-site humidity reading within a minute before it."""
-    return joins.asof_humidity_join(_readings(spark, base))
+    return joins.asof_humidity_join(_readings_once(spark, base))
 
 
 def interval_pairing(spark: SparkSession, base: str) -> DataFrame:
     """Each temperature reading with the nearest same-site humidity reading within 5 s."""
-    return joins.interval_pairing(_readings(spark, base))
+    return joins.interval_pairing(_readings_once(spark, base))
 
 
 # Window-series analyses --------------------------------------------------
@@ -391,7 +408,7 @@ def ewma_smoothing(spark: SparkSession, base: str) -> DataFrame:
 
 def rate_of_change_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Windows whose average jumped by more than a limit since the previous window."""
-    return series.rate_of_change_alerts(windows.window_average(_readings(spark, base)))
+    return series.rate_of_change_alerts(_window_averages_once(spark, base))
 
 
 # Models ------------------------------------------------------------------
@@ -408,4 +425,4 @@ def spoilage_risk_model(spark: SparkSession, base: str) -> DataFrame:
 
 def condition_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Next-hour average per site and metric from its recent trend."""
-    return models.condition_forecast(windows.window_average(_readings(spark, base)))
+    return models.condition_forecast(_window_averages_once(spark, base))
