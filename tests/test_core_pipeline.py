@@ -73,3 +73,22 @@ def test_status_backfill_matches_python(spark, scale):
             bad.append((key, r, (t, h)))
         assert r.window_end - r.window_start == dt.timedelta(seconds=15)
     assert not bad[:5]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_union_alignment_equals_join_form(spark, scale):
+    from hygrotherm.operators import windows
+    from hygrotherm.plans.backfill import readings_from_tables
+
+    r = readings_from_tables(spark, data_dir(scale))
+    joined = windows.join_windows(windows.metric_averages(r, "temperature"), windows.metric_averages(r, "humidity"))
+    join_form = joined.select(
+        F.coalesce("t_site_id", "h_site_id").alias("site_id"),
+        F.coalesce("t_window_start", "h_window_start").alias("window_start"),
+        F.coalesce("t_window_end", "h_window_end").alias("window_end"),
+        "temperature_avg", "humidity_avg",
+    )
+    union_form = windows.align_metrics(r)
+    a = sorted(map(tuple, join_form.collect()), key=repr)
+    b = sorted(map(tuple, union_form.collect()), key=repr)
+    assert a == b and a
