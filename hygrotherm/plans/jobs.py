@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hygrotherm.config import HUMIDITY, TEMPERATURE
+from hygrotherm.config import DEFAULT_WINDOW, HUMIDITY, TEMPERATURE
 from hygrotherm.operators import conditions, joins, quality, readings as rd, sequences, series, stats, windows
 from hygrotherm.plans import backfill, models, reports
 from hygrotherm.session import materialize, scratch_path
@@ -220,18 +220,25 @@ def status_table_merge(spark: SparkSession, base: str, table: str | None = None)
     """Incremental maintenance of the status table, in two spans of arrival time.
 
     The feed records are split at the middle of their arrival-time range.
-    The first span's statuses are merged into the table; then, for the
-    second span, statuses over all records restricted to the windows its
-    readings touch are merged.  The table then equals the full backfill.
+    The first span's statuses are merged into the table; then the windows
+    the second span's readings touch are recomputed from every reading in
+    their time range and merged.  The table then equals the full backfill.
     """
     table = table or scratch_path(spark, "status_table")
-    r = _readings(spark, base)
+    r = _readings_once(spark, base)
     mid = r.agg(F.timestamp_micros(((F.unix_micros(F.min("broker_ts")) + F.unix_micros(F.max("broker_ts"))) / 2).cast("long")).alias("m"))
     first_span = r.join(mid, r["broker_ts"] <= mid["m"], "left_semi")
     second_span = r.join(mid, r["broker_ts"] > mid["m"], "left_semi")
     status_table.merge_statuses(spark, table, backfill.site_window_status(first_span))
-    touched = windows.sliding_windows(second_span).select("site_id", "window_start").distinct()
-    refreshed = backfill.site_window_status(r)
+    touched = materialize(windows.sliding_windows(second_span).select("site_id", "window_start").distinct())
+    # Only readings inside the touched windows' time range can change them:
+    # the range (one row) becomes a plain filter that storage can prune by.
+    lo, hi = touched.agg(F.min("window_start"), F.max("window_start")).first()
+    if lo is None:
+        return status_table.read_status_table(spark, table)
+    size = F.make_dt_interval(secs=F.lit(float(DEFAULT_WINDOW.size_s)))
+    nearby = r.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi) + size))
+    refreshed = backfill.site_window_status(nearby)
     cond = refreshed["site_id"].eqNullSafe(touched["site_id"]) & (refreshed["window_start"] == touched["window_start"])
     return status_table.merge_statuses(spark, table, refreshed.join(touched, cond, "left_semi"))
 

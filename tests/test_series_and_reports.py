@@ -150,6 +150,13 @@ def test_status_table_merge_equals_backfill(spark, base, statuses):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, statuses.collect()), key=repr)
 
 
+def test_status_table_merge_equals_backfill_on_odd_rows(spark):
+    odd = data_dir("odd")
+    got = jobs.status_table_merge(spark, odd)
+    want = status_backfill(spark, odd)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
 def test_status_table_merge_rewrites_only_touched_days(spark, scratch_dir):
     from hygrotherm.sources import status_table
 
