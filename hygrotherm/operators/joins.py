@@ -147,8 +147,9 @@ def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s:
     partition: the windows and both probes of every check go through one
     shuffle, and an ascending and a descending frame are evaluated over it.
     Whole blocks come from a per-block table (partially aggregated before
-    its shuffle) with a frame over each site's blocks, whose length is
-    bounded by the time span, not by the reading volume.  The three partial
+    its shuffle) with frames over each site's blocks, whose number is
+    bounded by the time span, not by the reading or check volume; each
+    check joins the row of its block.  The three partial
     summaries of a check are combined by one aggregate on check_id, so the
     cost is linear in windows plus checks and no check-window pairs are
     formed.
@@ -207,28 +208,35 @@ def check_conditions_before(checks: DataFrame, statuses: DataFrame, lookback_s:
         edge("a", F.sum), edge("c", F.sum), edge("t", F.max), edge("h", F.max),
     ).where(F.col("role") > 0).drop("role")
 
-    # Whole blocks strictly between a's and b's blocks, from per-block aggregates.
-    blocks = s.groupBy("site_id", "blk").agg(
+    # Whole blocks strictly between a's and b's blocks.  Per (site, block)
+    # totals, with an empty row at every block a check looks up from, come
+    # from one aggregate (a busy site's checks collapse map-side to one row
+    # per block); the frames run over those rows only, whose number per site
+    # is bounded by the time span, and each check takes its row by an
+    # equi-join on (site, block) that adaptive execution can split if skewed.
+    lookups = c.select(
+        "site_id", blk(F.col("hi")).alias("blk"), no("int").alias("n"), no("int").alias("a"),
+        no("int").alias("c"), no("double").alias("t"), no("double").alias("h"),
+    )
+    per_block = s.select("site_id", "blk", "n", "a", "c", "t", "h").unionByName(lookups).groupBy("site_id", "blk").agg(
         F.count("n").alias("n"), F.sum("a").alias("a"), F.sum("c").alias("c"),
         F.max("t").alias("t"), F.max("h").alias("h"),
-    ).select("site_id", "blk", "n", "a", "c", "t", "h",
-             no("bigint").alias("check_id"), no("boolean").alias("spoiled"), no("long").alias("d"))
-    mid_probes = c.select(
-        "site_id", blk(F.col("hi")).alias("blk"), no("long").alias("n"), no("long").alias("a"),
-        no("long").alias("c"), no("double").alias("t"), no("double").alias("h"),
-        "check_id", "spoiled", (blk(F.col("hi")) - blk(F.col("lo"))).alias("d"),
     )
     wb = Window.partitionBy("site_id").orderBy("blk")
     near = wb.rangeBetween(-(gap - 1), -1)   # when b's block is a's block + gap
     far = wb.rangeBetween(-gap, -1)          # when it is a's block + gap + 1
-
-    def inner(x, agg):
-        return F.when(F.col("d") == gap, agg(x).over(near)).otherwise(agg(x).over(far)).alias(x)
-
-    mid = blocks.unionByName(mid_probes).select(
-        "check_id", "site_id", "spoiled", "d",
-        inner("n", F.sum), inner("a", F.sum), inner("c", F.sum), inner("t", F.max), inner("h", F.max),
-    ).where(F.col("d").isNotNull()).drop("d")
+    aggs = {"n": F.sum, "a": F.sum, "c": F.sum, "t": F.max, "h": F.max}
+    spans = per_block.select(
+        "site_id", "blk",
+        *[agg(x).over(near).alias(f"{x}_near") for x, agg in aggs.items()],
+        *[agg(x).over(far).alias(f"{x}_far") for x, agg in aggs.items()],
+    )
+    looking = c.select("check_id", "site_id", "spoiled", blk(F.col("hi")).alias("blk"),
+                       (blk(F.col("hi")) - blk(F.col("lo"))).alias("d"))
+    mid = looking.join(spans, ["site_id", "blk"]).select(
+        "check_id", "site_id", "spoiled",
+        *[F.when(F.col("d") == gap, F.col(f"{x}_near")).otherwise(F.col(f"{x}_far")).alias(x) for x in aggs],
+    )
 
     parts = edges.unionByName(mid)
     return parts.groupBy("check_id", "site_id", "spoiled").agg(
