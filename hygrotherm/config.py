@@ -114,8 +114,8 @@ WARNING_STATUSES = (WARNING_HOT, WARNING_COLD, WARNING_HUMID, WARNING_DRY)
 # Alerting statuses from worst to mildest.
 ALERT_STATUSES = CRITICAL_STATUSES + WARNING_STATUSES
 
-# Optional display labels: the original monitor's Indonesian report texts,
-# one per status code, in rule order.
+# Optional display labels: Indonesian report texts, one per status code, in
+# rule order.
 INDONESIAN_LABELS = {
     NO_DATA: "Data Tidak Tersedia",
     TEMPERATURE_MISSING: "Data Suhu Hilang",
