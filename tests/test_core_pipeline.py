@@ -92,3 +92,15 @@ def test_union_alignment_equals_join_form(spark, scale):
     a = sorted(map(tuple, join_form.collect()), key=repr)
     b = sorted(map(tuple, union_form.collect()), key=repr)
     assert a == b and a
+
+
+def test_spread_for_decoding_only_when_splits_are_few(spark):
+    from hygrotherm.sources.tables import spread_for_decoding
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(0, 1000, numPartitions=1)
+    spread = spread_for_decoding(few)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_for_decoding(many).rdd.getNumPartitions() == cores * 2
