@@ -92,3 +92,67 @@ def test_encoded_readings_decode_to_the_same_readings(spark, rows):
 
     want = sorted(((m, s, rounded(v), t.replace(tzinfo=UTC)) for m, s, v, t in rows), key=repr)
     assert back == want
+
+
+# Event times in whole and half seconds over two minutes, so sessions and gaps
+# straddle the 10-second buckets used below in every way.
+timed = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 240), st.booleans()),
+    min_size=1, max_size=30,
+)
+
+
+def _frame(spark, rows):
+    recs = []
+    for i, (site, half_s, twice) in enumerate(rows):
+        ts = T0 + dt.timedelta(seconds=half_s / 2)
+        rec = ("temperature", 0, i, ts, site, 20.0, ts)
+        recs.extend([rec, rec] if twice else [rec])
+    return recs, spark.createDataFrame(recs, READING_SCHEMA)
+
+
+@settings(max_examples=20, deadline=None)
+@given(timed)
+def test_sessions_across_bucket_edges(spark, rows):
+    from hygrotherm.operators.sequences import session_bursts
+
+    recs, df = _frame(spark, rows)
+    gap = 3.0
+    by = {}
+    for r in recs:
+        by.setdefault(r[4], []).append(r[6])
+    want = set()
+    for site, ts in by.items():
+        ts.sort()
+        start, last, n = ts[0], ts[0], 0
+        for t in ts:
+            if (t - last).total_seconds() > gap:
+                want.add((site, start, last + dt.timedelta(seconds=gap), n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.add((site, start, last + dt.timedelta(seconds=gap), n))
+    got = {(r.site_id, _u(r.session_start), _u(r.session_end), r.reading_count)
+           for r in session_bursts(df, gap_s=gap, bucket_s=10).collect()}
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(timed)
+def test_gaps_across_bucket_edges(spark, rows):
+    from hygrotherm.operators.sequences import reading_gaps
+
+    recs, df = _frame(spark, rows)
+    threshold = 4.0
+    by = {}
+    for r in recs:
+        if r[4] is not None:
+            by.setdefault(r[4], []).append(r[6])
+    want = []
+    for site, ts in by.items():
+        ts.sort()
+        for a, b in zip(ts, ts[1:]):
+            if (b - a).total_seconds() > threshold:
+                want.append((site, a, b))
+    got = [(r.site_id, _u(r.gap_start), _u(r.gap_end))
+           for r in reading_gaps(df, threshold_s=threshold, bucket_s=10).collect()]
+    assert sorted(got) == sorted(want)
