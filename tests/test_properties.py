@@ -156,3 +156,60 @@ def test_gaps_across_bucket_edges(spark, rows):
     got = [(r.site_id, _u(r.gap_start), _u(r.gap_end))
            for r in reading_gaps(df, threshold_s=threshold, bucket_s=10).collect()]
     assert sorted(got) == sorted(want)
+
+
+# Readings of two sites with values drawn from two levels (and NULL), so runs
+# of identical values form and break across bucket edges.
+valued = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 240), st.sampled_from([1.0, 2.0, None])),
+    min_size=1, max_size=40,
+)
+
+
+def _valued_frame(spark, rows):
+    recs = [("temperature", 0, i, T0 + dt.timedelta(seconds=h / 2), site, v, T0 + dt.timedelta(seconds=h / 2))
+            for i, (site, h, v) in enumerate(rows)]
+    return recs, spark.createDataFrame(recs, READING_SCHEMA)
+
+
+@settings(max_examples=20, deadline=None)
+@given(valued)
+def test_stuck_runs_across_bucket_edges(spark, rows):
+    from hygrotherm.operators.sequences import stuck_sensor_runs
+
+    recs, df = _valued_frame(spark, rows)
+    by = {}
+    for r in recs:
+        if r[5] is not None:
+            by.setdefault(r[4], []).append(r)
+    want = []
+    for site, rs in by.items():
+        rs.sort(key=lambda r: (r[6], r[1], r[2]))
+        i = 0
+        while i < len(rs):
+            j = i
+            while j + 1 < len(rs) and rs[j + 1][5] == rs[i][5]:
+                j += 1
+            if j - i + 1 >= 3:
+                want.append((site, rs[i][6], rs[j][6], rs[i][5], j - i + 1))
+            i = j + 1
+    got = [(r.site_id, _u(r.run_start), _u(r.run_end), r.value, r.run_length)
+           for r in stuck_sensor_runs(df, min_run=3, bucket_s=10).collect()]
+    assert sorted(got) == sorted(want)
+
+
+@settings(max_examples=20, deadline=None)
+@given(valued)
+def test_rolling_mean_across_bucket_edges(spark, rows):
+    from hygrotherm.operators.sequences import rolling_minute_average
+
+    recs, df = _valued_frame(spark, rows)
+    got = {r.kafka_offset: (r.rolling_count, r.rolling_avg)
+           for r in rolling_minute_average(df, span_s=5, bucket_s=10).collect()}
+    assert len(got) == len(recs)
+    for r in recs:
+        window = [x[5] for x in recs if x[4] == r[4] and r[6] - dt.timedelta(seconds=5) < x[6] <= r[6]]
+        vals = [v for v in window if v is not None]
+        n, avg = got[r[2]]
+        assert n == len(vals)
+        assert (avg is None and not vals) or abs(avg - sum(vals) / len(vals)) < 1e-9
