@@ -213,3 +213,42 @@ def test_rolling_mean_across_bucket_edges(spark, rows):
         n, avg = got[r[2]]
         assert n == len(vals)
         assert (avg is None and not vals) or abs(avg - sum(vals) / len(vals)) < 1e-9
+
+
+# Temperature and humidity readings of two sites (and NULL) at half seconds;
+# humidity values are distinct, so a wrong pick is visible.
+mixed = st.lists(
+    st.tuples(st.sampled_from(["temperature", "humidity"]), st.sampled_from(["a", "b", None]), st.integers(0, 160)),
+    min_size=1, max_size=40,
+)
+
+
+def _mixed_frame(spark, rows):
+    recs = [(m, 0, i, T0 + dt.timedelta(seconds=h / 2), site, float(i), T0 + dt.timedelta(seconds=h / 2))
+            for i, (m, site, h) in enumerate(rows)]
+    return recs, spark.createDataFrame(recs, READING_SCHEMA)
+
+
+@settings(max_examples=20, deadline=None)
+@given(mixed)
+def test_temporal_joins_across_bucket_edges(spark, rows):
+    from hygrotherm.operators.joins import asof_humidity_join, interval_pairing
+
+    recs, df = _mixed_frame(spark, rows)
+    hum = [r for r in recs if r[0] == "humidity" and r[4] is not None]
+    temps = [r for r in recs if r[0] == "temperature"]
+    asof_want, pair_want = {}, {}
+    for t in temps:
+        before = [h for h in hum if h[4] == t[4] and t[6] - dt.timedelta(seconds=5) <= h[6] <= t[6]]
+        best = min(before, key=lambda h: (-h[6].timestamp(), h[1], h[2]), default=None)
+        asof_want[t[2]] = None if best is None else (best[6], best[5])
+        if t[4] is not None:
+            near = [h for h in hum if h[4] == t[4] and abs((h[6] - t[6]).total_seconds()) <= 3]
+            nb = min(near, key=lambda h: (abs((h[6] - t[6]).total_seconds()), h[6], h[1], h[2]), default=None)
+            pair_want[t[2]] = None if nb is None else (nb[6], nb[5])
+    asof = {r.kafka_offset: None if r.humidity_ts is None else (_u(r.humidity_ts), r.humidity_value)
+            for r in asof_humidity_join(df, tolerance_s=5, bucket_s=10).collect()}
+    pairs = {r.kafka_offset: None if r.humidity_ts is None else (_u(r.humidity_ts), r.humidity_value)
+             for r in interval_pairing(df, within_s=3.0, bucket_s=10).collect()}
+    assert asof == asof_want
+    assert pairs == pair_want
