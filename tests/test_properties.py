@@ -252,3 +252,40 @@ def test_temporal_joins_across_bucket_edges(spark, rows):
              for r in interval_pairing(df, within_s=3.0, bucket_s=10).collect()}
     assert asof == asof_want
     assert pairs == pair_want
+
+
+STATUSES = ["OPTIMAL", "NEEDS_ATTENTION", "WARNING_HOT", "WARNING_DRY", "CRITICAL_HOT_HUMID", "TEMPERATURE_MISSING"]
+status_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 48), st.sampled_from(STATUSES),
+              st.integers(0, 400), st.integers(0, 900)),
+    max_size=60,
+)
+check_rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 520), st.booleans()),
+                      min_size=1, max_size=12)
+
+
+@settings(max_examples=20, deadline=None)
+@given(status_rows, check_rows)
+def test_look_back_summaries_match_direct_computation(spark, statuses, checks):
+    from hygrotherm.operators.joins import check_conditions_before
+
+    alerts = {"WARNING_HOT", "WARNING_DRY", "CRITICAL_HOT_HUMID"}
+    by_key = {}
+    for site, slot, status, t, h in statuses:
+        start = T0 + dt.timedelta(seconds=5 * slot)
+        t_avg = None if status == "TEMPERATURE_MISSING" else t / 10
+        by_key[(site, start)] = (site, start, start + dt.timedelta(seconds=15), t_avg, h / 10, status)
+    rows = list(by_key.values())
+    s_df = spark.createDataFrame(rows, "site_id string, window_start timestamp, window_end timestamp, "
+                                       "temperature_avg double, humidity_avg double, status string")
+    c_rows = [(i, site, spoiled, T0 + dt.timedelta(seconds=h / 2)) for i, (site, h, spoiled) in enumerate(checks)]
+    c_df = spark.createDataFrame(c_rows, "check_id bigint, site_id string, spoiled boolean, checked_at timestamp")
+    got = {r.check_id: (r.window_count, r.alert_windows, r.critical_windows, r.max_temperature_avg, r.max_humidity_avg)
+           for r in check_conditions_before(c_df, s_df, lookback_s=60, block_s=10).collect()}
+    want = {}
+    for i, site, _, at in c_rows:
+        ws = [r for r in rows if r[0] == site and r[1] >= at - dt.timedelta(seconds=60) and r[2] <= at]
+        ts = [r[3] for r in ws if r[3] is not None]
+        want[i] = (len(ws), sum(r[5] in alerts for r in ws), sum(r[5] == "CRITICAL_HOT_HUMID" for r in ws),
+                   max(ts) if ts else None, max((r[4] for r in ws), default=None))
+    assert got == want
