@@ -289,3 +289,35 @@ def test_look_back_summaries_match_direct_computation(spark, statuses, checks):
         want[i] = (len(ws), sum(r[5] in alerts for r in ws), sum(r[5] == "CRITICAL_HOT_HUMID" for r in ws),
                    max(ts) if ts else None, max((r[4] for r in ws), default=None))
     assert got == want
+
+
+# Batches of statuses over three days; a key may recur in later batches.
+batches = st.lists(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 2), st.integers(0, 3),
+                       st.sampled_from(["OPTIMAL", "WARNING_HOT", "NO_DATA"])), min_size=1, max_size=6),
+    min_size=1, max_size=3,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(batches)
+def test_successive_merges_equal_an_upsert(spark, batches):
+    import tempfile
+
+    from hygrotherm.sources.status_table import merge_statuses
+
+    table = tempfile.mkdtemp(prefix="merge-prop-") + "/statuses"
+    schema = ("site_id string, window_start timestamp, window_end timestamp, "
+              "temperature_avg double, humidity_avg double, status string")
+    model = {}
+    for batch in batches:
+        rows = {}
+        for site, day, slot, status in batch:
+            start = T0 + dt.timedelta(days=day, seconds=5 * slot)
+            rows[(site, start)] = (site, start, start + dt.timedelta(seconds=15), 20.0, 55.0, status)
+        got = merge_statuses(spark, table, spark.createDataFrame(list(rows.values()), schema))
+        model.update(rows)
+        assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
+            ((s, _u(w).replace(tzinfo=None), e.replace(tzinfo=None), t, h, st_) for s, w, e, t, h, st_ in model.values()),
+            key=repr,
+        )
