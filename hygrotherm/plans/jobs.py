@@ -266,6 +266,7 @@ def publish_readings(spark: SparkSession, base: str, folder: str | None = None)
 
 
 def archive_raw_feed(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Raw feed records copied once each into an archive partitioned by topic, arrival date and hour."""
     return messages.archive_raw_feed(read_feeds(spark, base).drop("metric"), folder or scratch_path(spark, "archive"))
 
 
