@@ -321,3 +321,39 @@ def test_successive_merges_equal_an_upsert(spark, batches):
             ((s, _u(w).replace(tzinfo=None), e.replace(tzinfo=None), t, h, st_) for s, w, e, t, h, st_ in model.values()),
             key=repr,
         )
+
+
+# Arrivals of both topics that often share broker time, partition and offset;
+# (topic, partition, offset) stays unique within a topic, as in a real log.
+arrivals = st.lists(
+    st.tuples(st.sampled_from(["temperature", "humidity"]), st.integers(0, 6), st.integers(0, 1),
+              st.integers(0, 4), st.integers(0, 120)),
+    min_size=1, max_size=30,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(arrivals)
+def test_late_side_output_with_colliding_arrivals(spark, rows):
+    from hygrotherm.operators.sequences import late_rows_side_output
+
+    seen, recs = set(), []
+    for metric, broker_s, part, off, event_s in rows:
+        if (metric, part, off) in seen:
+            continue
+        seen.add((metric, part, off))
+        recs.append((metric, part, off, T0 + dt.timedelta(seconds=10 * broker_s), "a", 1.0,
+                     T0 + dt.timedelta(seconds=event_s)))
+    df = spark.createDataFrame(recs, READING_SCHEMA)
+    fronts, want = {}, []
+    for r in sorted(recs, key=lambda r: (r[3], r[1], r[2], r[0])):
+        if fronts:
+            wm = min(fronts.values()) - dt.timedelta(seconds=20)
+            ts = r[6]
+            last_end = ts.replace(microsecond=0) - dt.timedelta(seconds=ts.second % 5) + dt.timedelta(seconds=15)
+            if last_end <= wm:
+                want.append((r[0], r[1], r[2], wm))
+        fronts[r[0]] = max(fronts.get(r[0], r[6]), r[6])
+    got = [(r.metric, r.kafka_partition, r.kafka_offset, _u(r.watermark))
+           for r in late_rows_side_output(df).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
