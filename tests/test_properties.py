@@ -357,3 +357,31 @@ def test_late_side_output_with_colliding_arrivals(spark, rows):
     got = [(r.metric, r.kafka_partition, r.kafka_offset, _u(r.watermark))
            for r in late_rows_side_output(df).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+# Groups of very different sizes (one usually dominates), tied and NULL values.
+ranked = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "x", None]), st.one_of(st.none(), st.integers(-5, 20))),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(ranked)
+def test_nearest_rank_percentiles(spark, rows):
+    import math
+
+    from hygrotherm.functions.quantiles import nearest_rank
+
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in rows], "g string, v double")
+    probs = {"p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
+    got = {r.g: tuple(getattr(r, k) for k in probs) for r in nearest_rank(df, ["g"], "v", probs, partitions=4).collect()}
+    by = {}
+    for g, v in rows:
+        if v is not None:
+            by.setdefault(g, []).append(float(v))
+    want = {}
+    for g, vs in by.items():
+        vs.sort()
+        want[g] = tuple(vs[max(1, math.ceil(len(vs) * p - 1e-12)) - 1] for p in probs.values())
+    assert got == want
