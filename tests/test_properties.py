@@ -385,3 +385,41 @@ def test_nearest_rank_percentiles(spark, rows):
         vs.sort()
         want[g] = tuple(vs[max(1, math.ceil(len(vs) * p - 1e-12)) - 1] for p in probs.values())
     assert got == want
+
+
+# Readings of both metrics at whole seconds within two minutes around a UTC
+# midnight, including a site missing from the registry.
+around_midnight = st.lists(
+    st.tuples(st.sampled_from(["temperature", "humidity"]), st.sampled_from(["a", "b", "zz"]),
+              st.integers(-60, 60), st.sampled_from([1.0, None])),
+    min_size=1, max_size=25,
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(around_midnight)
+def test_uptime_matches_second_by_second_coverage(spark, rows):
+    from hygrotherm.operators.quality import site_uptime_daily
+
+    midnight = dt.datetime(2024, 3, 2, tzinfo=UTC)
+    recs = [(m, 0, i, midnight + dt.timedelta(seconds=s), site, v, midnight + dt.timedelta(seconds=s))
+            for i, (m, site, s, v) in enumerate(rows)]
+    df = spark.createDataFrame(recs, READING_SCHEMA)
+    sites = spark.createDataFrame([("a",), ("b",)], "site_id string")
+    got = {(r.site_id, r.day): (r.temperature_up_s, r.humidity_up_s, r.both_up_s)
+           for r in site_uptime_daily(df, sites, gap_s=30.0).collect()}
+    # A metric is up during second [t, t + 1) when it has a usable reading in
+    # (t - 30, t]; sessions end 30 s after their last reading.
+    times = {}
+    for m, site, s, v in rows:
+        if v is not None and site in ("a", "b"):
+            times.setdefault((site, m), set()).add(s)
+    want = {}
+    for site in ("a", "b"):
+        for sec in range(-60, 91):
+            up = [any(sec - 30 < x <= sec for x in times.get((site, m), ())) for m in ("temperature", "humidity")]
+            if any(up):
+                day = (midnight + dt.timedelta(seconds=sec)).date()
+                t, h, b = want.get((site, day), (0.0, 0.0, 0.0))
+                want[(site, day)] = (t + up[0], h + up[1], b + (up[0] and up[1]))
+    assert got == want
