@@ -423,3 +423,47 @@ def test_uptime_matches_second_by_second_coverage(spark, rows):
                 t, h, b = want.get((site, day), (0.0, 0.0, 0.0))
                 want[(site, day)] = (t + up[0], h + up[1], b + (up[0] and up[1]))
     assert got == want
+
+
+episode_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40),
+              st.sampled_from(["OPTIMAL", "WARNING_HOT", "WARNING_DRY", "CRITICAL_COLD_DRY", "NEEDS_ATTENTION"])),
+    max_size=50,
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(episode_rows)
+def test_episodes_and_transitions(spark, rows):
+    from hygrotherm.config import ALERT_STATUSES, CRITICAL_STATUSES
+    from hygrotherm.operators.series import alert_episodes, status_transitions
+
+    by_key = {}
+    for site, slot, status in rows:
+        start = T0 + dt.timedelta(seconds=5 * slot)
+        by_key[(site, start)] = (site, start, start + dt.timedelta(seconds=15), 20.0, 55.0, status)
+    recs = sorted(by_key.values(), key=lambda r: (r[0], r[1]))
+    df = spark.createDataFrame(recs, "site_id string, window_start timestamp, window_end timestamp, "
+                                     "temperature_avg double, humidity_avg double, status string")
+    want_ep, want_tr = [], []
+    for site in ("a", "b"):
+        ws = [r for r in recs if r[0] == site]
+        for prev, cur in zip(ws, ws[1:]):
+            if cur[5] != prev[5]:
+                want_tr.append((site, cur[1], prev[1], prev[5], cur[5]))
+        alerts = [r for r in ws if r[5] in ALERT_STATUSES]
+        run = []
+        for r in alerts + [None]:
+            if run and (r is None or r[1] - run[-1][1] != dt.timedelta(seconds=5)):
+                worst = min(run, key=lambda x: ALERT_STATUSES.index(x[5]))[5]
+                want_ep.append((site, run[0][1], run[-1][2], len(run), worst,
+                                sum(x[5] in CRITICAL_STATUSES for x in run)))
+                run = []
+            if r is not None:
+                run.append(r)
+    got_ep = [(r.site_id, _u(r.first_window_start), _u(r.last_window_end), r.window_count, r.worst_status,
+               r.critical_count) for r in alert_episodes(df).collect()]
+    got_tr = [(r.site_id, _u(r.window_start), _u(r.previous_window_start), r.previous_status, r.status)
+              for r in status_transitions(df).collect()]
+    assert sorted(got_ep) == sorted(want_ep)
+    assert sorted(got_tr) == sorted(want_tr)
