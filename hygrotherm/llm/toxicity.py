@@ -251,6 +251,12 @@ def score_texts(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return rated.select(*[c for c in rated.columns if c != "ratio"], score.alias("score"))
 
 
+def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without toxic texts, judged by models of ``docs`` and ``labels``; columns stay as they are."""
+    scored = score_texts(docs.select(F.struct("*").alias("row"), "text"), train(docs, labels))
+    return scored.where("score < 0.5").select("row.*")
+
+
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document: doc_id, held_out, score and predicted (1 from a score of 0.5).
 
