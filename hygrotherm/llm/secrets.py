@@ -51,6 +51,7 @@ BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING)
 RULES = (*BASE_RULES, HOSTING_TOKEN, PRIVATE_KEY)
 
 FINDINGS = "array<struct<start: bigint, place: int, end: bigint, kind: string, version: int>>"
+SALTS = 16
 LEDGER_SCHEMA = f"blob_id string, rules array<string>, findings {FINDINGS}"
 
 
@@ -126,8 +127,8 @@ def with_blob_id(texts: DataFrame) -> DataFrame:
 def findings_by_path(paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``paths(..., blob_id)`` with ``findings``: what the current rule versions found in the blob.
 
-    Only blobs with findings take part in the join; one blob under very many
-    paths is split over tasks by adaptive execution.
+    One blob may stand under very many paths, so paths are spread over
+    ``SALTS`` keys per blob.  Only blobs with findings are copied to each key.
     """
     keys = [r.key for r in rules]
     current = (
@@ -139,7 +140,9 @@ def findings_by_path(paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRul
         .groupBy("blob_id")
         .agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
     )
-    return paths.join(current, "blob_id", "left")
+    salted = current.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(*[c for c in paths.columns if c != "blob_id"]), F.lit(SALTS)).cast("int")
+    return paths.withColumn("salt", salt).join(salted, ["blob_id", "salt"], "left").drop("salt")
 
 
 def update_ledger(versions: DataFrame, ledger_path: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
