@@ -48,7 +48,7 @@ def decode_payload(text: Column, metric: Column) -> dict[str, Column]:
     metric name of the record's feed.  Fields are matched by exact name; any
     record that is not a single JSON object yields NULL fields.
     """
-    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(text, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"})
     # from_json flags arrays, scalars, truncated text and plain text as corrupt;
     # it also flags a well-formed object whose value field has the wrong type,
     # which the exact parser then recognises as an object.
@@ -57,7 +57,20 @@ def decode_payload(text: Column, metric: Column) -> dict[str, Column]:
         | (F.ltrim(text).startswith("{") & F.try_parse_json(text).isNotNull())
     )
 
+    # from_json stops at the end of the first object.  A flat payload shows at a
+    # glance that nothing follows; any other must parse as the only element of an
+    # array and as the value of a field, which text after the object prevents.
+    flat = text.rlike(r"^[^{}]*\{[^{}]*\}[ \t\r\n]*\z")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_field = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    alone = in_field.isNotNull() & in_array.isNotNull() & F.try_variant_get(in_array, "$[1]", "variant").isNull()
+    is_object = is_object & (flat | alone)
+
     site = parsed[SITE_FIELD]
+    # A fractional number is printed by from_json in scientific notation.
+    site = F.when(
+        site.rlike("^-?[0-9.]+[eE]"), F.try_variant_get(F.try_parse_json(text), f"$.{SITE_FIELD}", "string")
+    ).otherwise(site)
     # from_json renders booleans, objects and arrays as text; only strings and
     # numbers are site ids.
     odd_site = site.isin("true", "false") | site.startswith("{") | site.startswith("[")

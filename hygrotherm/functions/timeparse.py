@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 # optional 'Z' or '+hh:mm' / '-hh:mm' offset.
 ISO_PATTERN = (
     r"^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?$"
+    r"(?:[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?)(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?\z"
 )
 
 
 _FULL_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_DATE_PATTERN = r"^[0-9]{4}(?:-[0-9]{2}(?:-[0-9]{2})?)?$"
+_DATE_PATTERN = r"^[0-9]{4}(?:-[0-9]{2}(?:-[0-9]{2})?)?\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -32,7 +32,11 @@ def parse_event_time(text: Column) -> Column:
     # once the offset is explicit ('Z' appended when there is none).
     with_clock = text.rlike(_FULL_PATTERN)
     has_offset = text.endswith("Z") | text.rlike("[+-][0-9]{2}:[0-9]{2}$")
-    fast = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    # The cast takes an offset only after seconds.
+    short = ~F.substring(text, 17, 1).eqNullSafe(":")
+    zoned = F.when(short, F.concat(F.substring(zoned, 1, 16), F.lit(":00"), F.substring(zoned, 17, 6))).otherwise(zoned)
+    fast = zoned.try_cast("timestamp")
 
     def part(i: int) -> Column:
         return F.regexp_extract(text, ISO_PATTERN, i)
@@ -40,7 +44,7 @@ def parse_event_time(text: Column) -> Column:
     # Date-only forms: missing month and day take their lowest value.
     month = F.when(part(2) == "", F.lit("01")).otherwise(part(2))
     day = F.when(part(3) == "", F.lit("01")).otherwise(part(3))
-    date_only = F.concat(part(1), F.lit("-"), month, F.lit("-"), day, F.lit("T00:00Z"))
+    date_only = F.concat(part(1), F.lit("-"), month, F.lit("-"), day, F.lit("T00:00:00Z"))
     return F.when(with_clock, fast).when(text.rlike(_DATE_PATTERN), date_only.try_cast("timestamp"))
 
 

@@ -109,6 +109,8 @@ def interval_pairing(readings: DataFrame, within_s: float = 5.0, bucket_s: int =
     offset.  The nearest candidate is the better of the latest humidity at or
     before the reading and the earliest strictly after it.
     """
+    if within_s > bucket_s:
+        raise ValueError("within_s must not exceed bucket_s: candidates come from neighbouring buckets only")
     t, h = _sides(readings, bucket_s, require_site=True)
     u = _scan_rows(t, h.unionByName(_latest_per_bucket(h, 1)).unionByName(_earliest_per_bucket(h, -1)))
     u = _preceding(u)

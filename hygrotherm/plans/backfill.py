@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrotherm.config import DEFAULT_WINDOW, STANDARD_BANDS, Bands, WindowSpec
 from hygrotherm.operators.conditions import classify_status
 from hygrotherm.operators.readings import normalize_readings
 from hygrotherm.operators.windows import align_metrics
+from hygrotherm.session import materialize
 from hygrotherm.sources.tables import read_feeds
 
 STATUS_COLUMNS = ["site_id", "window_start", "window_end", "temperature_avg", "humidity_avg", "status"]
@@ -30,21 +33,45 @@ def status_backfill(spark: SparkSession, base: str, window: WindowSpec = DEFAULT
     return site_window_status(readings_from_tables(spark, base), window, bands)
 
 
-def write_status_table(statuses: DataFrame, path: str) -> None:
+def write_status_table(statuses: DataFrame, path: str, start: datetime | None = None, end: datetime | None = None) -> None:
     """Write statuses as a Parquet table partitioned by UTC day of window_start.
 
-    Dynamic partition overwrite replaces only the days present in this output,
-    so re-running a span replaces earlier output for that span and leaves
-    other days alone.  Rows are range-partitioned by (day, site, window start)
-    before the write, so each task writes into one or two day folders (about
-    tasks + days files instead of tasks x days) and a day with many rows is
-    split across tasks.
+    Replaces what the table holds for windows that start from ``start`` up to
+    before ``end``, and nothing else; statuses outside that span are not
+    written.  Without a span it is that of the statuses themselves.  A caller
+    that computes part of a feed should give the span whose windows are
+    complete, as those at its edges lack readings.  Rows are range-partitioned
+    by (day, site, window start) before the write, so each task writes into one
+    or two day folders and a day with many rows is split across tasks.
     """
+    spark = statuses.sparkSession
+    ts = F.col("window_start")
+    if start is not None:
+        statuses = statuses.where(ts >= F.lit(start))
+    if end is not None:
+        statuses = statuses.where(ts < F.lit(end))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        statuses = materialize(statuses)
+        first, last = statuses.agg(F.min(ts), F.max(ts)).first()
+        if first is None and (start is None or end is None):
+            return
+        inside = (ts >= F.lit(first if start is None else start)) & (
+            ts <= F.lit(last) if end is None else ts < F.lit(end)
+        )
+        # The days to be rewritten keep their other windows; they are read before the write replaces them.
+        days = [r[0] for r in statuses.select(_day(ts)).distinct().collect()]
+        old = spark.read.parquet(path).where(F.col("day").isin(days) & ~inside).select(*STATUS_COLUMNS)
+        statuses = statuses.select(*STATUS_COLUMNS).unionByName(materialize(old))
     (
-        statuses.withColumn("day", F.to_date(F.to_utc_timestamp(F.col("window_start"), F.current_timezone())))
+        statuses.withColumn("day", _day(ts))
         .repartitionByRange("day", "site_id", "window_start")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)
     )
+
+
+def _day(ts: Column) -> Column:
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrotherm.config import DEFAULT_WINDOW, HUMIDITY, TEMPERATURE
+from hygrotherm.functions.timeparse import utc_date
 from hygrotherm.operators import conditions, joins, quality, readings as rd, sequences, series, stats, windows
 from hygrotherm.plans import backfill, models, reports
 from hygrotherm.session import materialize, scratch_path
@@ -66,24 +67,28 @@ def ingest_feeds(spark: SparkSession, base: str) -> DataFrame:
     return rd.ingest_feeds(read_feeds(spark, base))
 
 
-def ingest_feeds_to_tables(spark: SparkSession, base: str, readings_folder: str, quarantine_folder: str) -> None:
-    """Write valid readings (partitioned by metric and UTC event date) and quarantined records."""
-    from hygrotherm.functions.timeparse import utc_date
+def ingest_feeds_to_tables(
+    spark: SparkSession, base: str, readings_folder: str | None = None, quarantine_folder: str | None = None
+) -> DataFrame:
+    """Write valid readings (partitioned by metric and UTC event date) and quarantined records with their payload.
 
-    v = rd.validated_readings(read_feeds(spark, base)).persist()
-    try:
-        (
-            v.where("valid").select(*rd.READING_COLUMNS).withColumn("event_date", utc_date(F.col("event_ts")))
-            .write.mode("append").partitionBy("metric", "event_date").parquet(readings_folder)
-        )
-        (
-            v.where(~F.col("valid"))
-            .select("metric", "topic", "kafka_partition", "kafka_offset", "broker_ts", "key",
-                    F.col("payload").alias("value"), "reason")
-            .write.mode("append").partitionBy("metric").parquet(quarantine_folder)
-        )
-    finally:
-        v.unpersist()
+    Both tables are replaced, so a rerun leaves the same rows.  Returns every
+    record as :func:`ingest_feeds` does.  Without folders the tables go to new
+    ones in the shared checkpoint folder.
+    """
+    v = rd.validated_readings(read_feeds(spark, base))
+    (
+        v.where("valid").select(*rd.READING_COLUMNS).withColumn("event_date", utc_date(F.col("event_ts")))
+        .write.mode("overwrite").partitionBy("metric", "event_date")
+        .parquet(readings_folder or scratch_path(spark, "readings"))
+    )
+    (
+        v.where(~F.col("valid"))
+        .select("metric", "topic", "kafka_partition", "kafka_offset", "broker_ts", "key",
+                F.col("payload").alias("value"), "reason")
+        .write.mode("overwrite").partitionBy("metric").parquet(quarantine_folder or scratch_path(spark, "quarantine"))
+    )
+    return ingest_feeds(spark, base)
 
 
 def payload_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -422,8 +427,8 @@ def rate_of_change_alerts(spark: SparkSession, base: str) -> DataFrame:
 # Models ------------------------------------------------------------------
 
 def kmeans_site_profiles(spark: SparkSession, base: str) -> DataFrame:
-    """Sites clustered by climate profile."""
-    return models.kmeans_site_profiles(_statuses(spark, base))
+    """Registered sites clustered by climate profile."""
+    return models.kmeans_site_profiles(_statuses(spark, base), read_sites(spark, base))
 
 
 def spoilage_risk_model(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hygrotherm.functions.rules import is_alert
 from hygrotherm.functions.timeparse import floor_time
+from hygrotherm.session import materialize
 
 PROFILE_FEATURES = [
     "mean_temperature", "std_temperature", "mean_humidity", "std_humidity", "alert_share", "missing_share",
@@ -38,12 +39,18 @@ def site_climate_profiles(statuses: DataFrame) -> DataFrame:
         (F.sum("alerts") / F.sum("n")).alias("alert_share"),
         (F.sum("missing") / F.sum("n")).alias("missing_share"),
     )
-    return prof.fillna(0.0, subset=PROFILE_FEATURES)
+    return prof
 
 
-def kmeans_site_profiles(statuses: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster sites by climate profile with k-means on standardised features."""
-    prof = site_climate_profiles(statuses)
+def kmeans_site_profiles(statuses: DataFrame, sites: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+    """Cluster the registered sites by climate profile with k-means on standardised features.
+
+    A feature that a site lacks takes the mean of the other sites.  The
+    profiles, one row per site, are computed once for all fitting passes.
+    """
+    prof = materialize(site_climate_profiles(statuses.join(sites.select("site_id").distinct(), "site_id", "left_semi")))
+    means = prof.agg(*[F.avg(c).alias(c) for c in PROFILE_FEATURES]).first().asDict()
+    prof = prof.fillna({c: 0.0 if means[c] is None else means[c] for c in PROFILE_FEATURES})
     assembler = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

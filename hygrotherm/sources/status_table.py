@@ -50,12 +50,20 @@ def _read_pointer(spark: SparkSession, table: str) -> str | None:
         while line is not None:
             lines.append(line)
             line = reader.readLine()
-        return "\n".join(lines).strip()
+        text = "\n".join(lines).strip()
+        if not text:
+            raise ValueError(f"{table}/{_POINTER} is empty; the table's current version is unknown")
+        return text
     finally:
         stream.close()
 
 
-def _publish(spark: SparkSession, table: str, content: str) -> None:
+def _publish(spark: SparkSession, table: str, content: str, expected: str | None) -> None:
+    """Point the table at a new version with one atomic rename.
+
+    Refuses when the pointer no longer reads ``expected``: another merge came
+    first, and its changes would be lost.
+    """
     fs, _, jvm = _fs(spark, table)
     data = bytearray(content.encode("utf-8"))
     tmp = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}.{uuid.uuid4().hex}")
@@ -65,14 +73,16 @@ def _publish(spark: SparkSession, table: str, content: str) -> None:
     finally:
         out.close()
     ptr = jvm.org.apache.hadoop.fs.Path(f"{table}/{_POINTER}")
-    # Rename onto the pointer where the store allows it; otherwise overwrite
-    # the pointer in place (a single small write).
-    if not fs.rename(tmp, ptr):
-        out = fs.create(ptr, True)
-        try:
-            out.write(data)
-        finally:
-            out.close()
+    if _read_pointer(spark, table) != expected:
+        fs.delete(tmp, False)
+        raise RuntimeError(f"{table} was changed by another merge; run this one again")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    files.rename(tmp, ptr, options)
 
 
 def window_day(ts):
@@ -82,10 +92,11 @@ def window_day(ts):
 
 def status_manifest(spark: SparkSession, table: str) -> dict[int, str]:
     """The current version of the status table: UTC day number -> folder holding that day."""
-    text = _read_pointer(spark, table)
-    if not text:
-        return {}
-    return {int(d): v for d, v in json.loads(text)["days"].items()}
+    return _manifest(_read_pointer(spark, table))
+
+
+def _manifest(pointer: str | None) -> dict[int, str]:
+    return {int(d): v for d, v in json.loads(pointer)["days"].items()} if pointer else {}
 
 
 def _day_paths(table: str, manifest: dict[int, str], days=None) -> list[str]:
@@ -114,7 +125,8 @@ def merge_statuses(spark: SparkSession, table: str, batch: DataFrame) -> DataFra
     touched days fetched to the driver holds one number per UTC day, so its
     size is bounded by the batch's time span, not by its row count.
     """
-    manifest = status_manifest(spark, table)
+    pointer = _read_pointer(spark, table)
+    manifest = _manifest(pointer)
     b = batch.select(*STATUS_COLUMNS).withColumn(_DAY, window_day(F.col("window_start")))
     days = [r[0] for r in b.select(_DAY).distinct().collect()]
     if None in days:
@@ -128,7 +140,7 @@ def merge_statuses(spark: SparkSession, table: str, batch: DataFrame) -> DataFra
     version = f"v-{uuid.uuid4().hex}"
     merged.write.partitionBy(_DAY).parquet(f"{table}/{version}")
     manifest.update({d: version for d in days})
-    _publish(spark, table, json.dumps({"days": {str(d): v for d, v in sorted(manifest.items())}}))
+    _publish(spark, table, json.dumps({"days": {str(d): v for d, v in sorted(manifest.items())}}), pointer)
     return read_status_table(spark, table)
 
 
@@ -154,11 +166,12 @@ def upsert_current_status(spark: SparkSession, table: str, statuses: DataFrame)
     from hygrotherm.plans.reports import current_site_status
 
     incoming = current_site_status(statuses)
+    pointer = _read_pointer(spark, table)
     both = read_current_status(spark, table).unionByName(incoming)
     latest = F.max(F.struct("window_start", "window_end", "temperature_avg", "humidity_avg", "status")).alias("l")
     merged = both.groupBy("site_id").agg(latest, F.max("last_alert_window_start").alias("last_alert_window_start"))
     merged = merged.select("site_id", "l.*", "last_alert_window_start").select(*_CURRENT_COLUMNS)
     version = f"v-{uuid.uuid4().hex}"
     merged.write.parquet(f"{table}/{version}")
-    _publish(spark, table, version)
+    _publish(spark, table, version, pointer)
     return read_current_status(spark, table)

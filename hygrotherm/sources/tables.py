@@ -28,30 +28,17 @@ def read_feed(spark: SparkSession, base: str, metric: str) -> DataFrame:
     return df.select(F.lit(metric).alias("metric"), *FEED_COLUMNS)
 
 
-def spread_for_decoding(records: DataFrame) -> DataFrame:
-    """Raw records spread over every core when the scan yields fewer splits than there are cores.
-
-    Decoding JSON payloads is the costliest per-record step and runs in the
-    scan tasks.  A large input splits into many more scan tasks than cores
-    and is returned as it is (no shuffle).  A small input stored as a few
-    large row groups would be decoded by a few tasks while the other cores
-    wait, so it is spread round-robin first: a shuffle of a few megabytes.
-    """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
-
+def read_feeds(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """Both raw feed tables, every record, with a ``metric`` column.
 
-def read_feeds(spark: SparkSession, base: str) -> DataFrame:
-    """Both raw feed tables, every record, with a ``metric`` column (see :func:`spread_for_decoding`)."""
+    Payloads are decoded in the scan tasks.  For a small input stored as a few
+    large row groups, ``partitions`` deals the records out over more tasks first.
+    """
     out = None
     for m in METRICS:
         df = read_feed(spark, base, m.name)
         out = df if out is None else out.unionByName(df)
-    return spread_for_decoding(out)
+    return out.repartition(partitions) if partitions else out
 
 
 def read_sites(spark: SparkSession, base: str) -> DataFrame:

@@ -94,13 +94,10 @@ def test_union_alignment_equals_join_form(spark, scale):
     assert a == b and a
 
 
-def test_spread_for_decoding_only_when_splits_are_few(spark):
-    from hygrotherm.sources.tables import spread_for_decoding
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(0, 1000, numPartitions=1)
-    spread = spread_for_decoding(few)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_for_decoding(many).rdd.getNumPartitions() == cores * 2
+def test_feeds_are_dealt_out_only_on_request(spark):
+    from hygrotherm.sources.tables import read_feeds
+
+    base = data_dir("sf0.001")
+    plain, dealt = read_feeds(spark, base), read_feeds(spark, base, partitions=5)
+    assert "Repartition" not in plain._jdf.queryExecution().optimizedPlan().toString()
+    assert dealt.rdd.getNumPartitions() == 5 and dealt.count() == plain.count()

@@ -96,7 +96,8 @@ def test_spoilage_risk_model_scores_every_check(spark, base):
 
 def test_kmeans_site_profiles(spark, base):
     statuses = status_backfill(spark, base)
-    rows = statuses.where(F.col("site_id").isNotNull()).collect()
+    registered = {r.site_id for r in spark.read.parquet(f"{base}/sites.parquet").collect()}
+    rows = [r for r in statuses.collect() if r.site_id in registered]
     hourly = defaultdict(lambda: defaultdict(list))
     for r in rows:
         hourly[r.site_id][_u(r.window_start).replace(minute=0, second=0, microsecond=0)].append(r)
@@ -125,10 +126,11 @@ def test_kmeans_site_profiles(spark, base):
     got = jobs.kmeans_site_profiles(spark, base).collect()
     assert {r.site_id for r in got} == set(want)
     k = 4
+    means = [mean([w[i] for w in want.values()]) or 0.0 for i in range(len(models.PROFILE_FEATURES))]
     for r in got:
         assert 0 <= r.cluster < k
-        for name, w in zip(models.PROFILE_FEATURES, want[r.site_id]):
-            assert math.isclose(getattr(r, name), w if w is not None else 0.0, rel_tol=1e-9, abs_tol=1e-9), name
+        for name, w, average in zip(models.PROFILE_FEATURES, want[r.site_id], means):
+            assert math.isclose(getattr(r, name), w if w is not None else average, rel_tol=1e-9, abs_tol=1e-9), name
     # Assignments are (close to) a Lloyd fixed point in the standardised space.
     x = np.array([[getattr(r, c) for c in models.PROFILE_FEATURES] for r in got])
     sd = x.std(axis=0, ddof=1)
