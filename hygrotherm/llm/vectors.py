@@ -23,7 +23,8 @@ from hygrotherm.sources.tables import read_table
 
 COSINE = 0.95
 BLOCKS = 8
-CHUNK = 2048
+CHUNK = 16_384  # vectors of a cell that one task compares with as many others
+ROWS = 1024  # vectors of a chunk compared at a time
 # Rotated coordinates are whole numbers of this step, so all tasks decide alike about cells and shares.
 STEP = 2.0**-14
 
@@ -113,32 +114,36 @@ def _near_pairs(table: pa.Table, i: int, j: int, cosine: float) -> tuple[np.ndar
     own = turned[:, edges[part] : edges[part + 1]].astype(np.float32)
     squares = (own * own).sum(axis=1)
     first, second = np.flatnonzero(chunk == i), np.flatnonzero(chunk == j)
-    # Single precision finds candidates with room for its errors; whole numbers then decide.
-    close = squares[first, None] + squares[second] - 2 * (own[first] @ own[second].T) <= budgets[part] * 1.001 + 4096
-    a, b = np.nonzero(np.triu(close, 1) if i == j else close)
-    a, b = first[a], second[b]
     out = []
-    for s in range(0, len(a), 1 << 16):
-        p, q = a[s : s + (1 << 16)], b[s : s + (1 << 16)]
-        apart = (turned[p] - turned[q]).astype(np.int64) ** 2
-        fits = np.add.reduceat(apart, edges[:-1], axis=1) <= budgets
-        grid = turned[:, edges[part] : min(edges[part] + 2, edges[part + 1])]
-        home = np.minimum(grid[p], grid[q]) // (2 * int(np.ceil(np.sqrt(budgets[part]))))
-        here = fits[:, part] & ~fits[:, :part].any(axis=1) & (home[:, [0, -1]] == cell).all(axis=1)
-        p, q = p[here], q[here]
-        near = (unit[p] * unit[q]).sum(axis=1) >= cosine
-        out.append((p[near], q[near]))
+    for s in range(0, len(first), ROWS):
+        rows = first[s : s + ROWS]
+        # Single precision finds candidates with room for its errors; whole numbers then decide.
+        apart = squares[rows, None] + squares[second] - 2 * (own[rows] @ own[second].T)
+        a, b = np.nonzero(apart <= budgets[part] * 1.001 + 4096)
+        a, b = rows[a], second[b]
+        if i == j:
+            a, b = a[a < b], b[a < b]
+        for t in range(0, len(a), 1 << 16):
+            p, q = a[t : t + (1 << 16)], b[t : t + (1 << 16)]
+            fits = np.add.reduceat((turned[p] - turned[q]).astype(np.int64) ** 2, edges[:-1], axis=1) <= budgets
+            grid = turned[:, edges[part] : min(edges[part] + 2, edges[part + 1])]
+            home = np.minimum(grid[p], grid[q]) // (2 * int(np.ceil(np.sqrt(budgets[part]))))
+            here = fits[:, part] & ~fits[:, :part].any(axis=1) & (home[:, [0, -1]] == cell).all(axis=1)
+            p, q = p[here], q[here]
+            near = (unit[p] * unit[q]).sum(axis=1) >= cosine
+            out.append((p[near], q[near]))
     if not out:
-        return a, b
+        return first[:0], second[:0]
     return np.concatenate([p for p, _ in out]), np.concatenate([q for _, q in out])
 
 
 def near_classes(classes: DataFrame, cosine: float) -> DataFrame:
     """(class, links, root) per class and task: vectors linked there, and the smallest class links reach there."""
     key = ["size", "part", "x", "y"]
-    cells = materialize(spread_over_cells(classes, cosine))
+    cells = spread_over_cells(classes, cosine)
     chunks = cells.groupBy(*key).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    rows = cells.join(materialize(chunks), key)
+    # Unit vectors reach only a few cells of each block, however many there are.
+    rows = cells.join(F.broadcast(materialize(chunks)), key)
     rows = rows.withColumn("chunk", F.pmod(F.xxhash64("class"), F.col("chunks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     rows = rows.withColumns({"i": F.least("chunk", "other"), "j": F.greatest("chunk", "other")})
