@@ -22,9 +22,9 @@ from hygrotherm.session import materialize
 from hygrotherm.sources.tables import read_table
 
 COSINE = 0.95
-BLOCKS = 8
-CHUNK = 16_384  # vectors of a cell that one task compares with as many others
-ROWS = 1024  # vectors of a chunk compared at a time
+BLOCKS = 4
+CHUNK = 32_768  # vectors of a cell that one task compares with as many others
+TILE = (512, 4096)  # vectors compared at a time: their distances fit the processor's cache
 # Rotated coordinates are whole numbers of this step, so all tasks decide alike about cells and shares.
 STEP = 2.0**-14
 
@@ -58,8 +58,8 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
 def spread_over_cells(classes: DataFrame, cosine: float) -> DataFrame:
     """Copies of ``classes(class, copies, vector)`` for every grid cell in which they may meet a near vector.
 
-    In each block the first two coordinates form a grid.  A vector goes to its
-    own cell and, near a lower edge, also to the cells beyond that edge.
+    In each block the first coordinate is cut into cells.  A vector goes to its
+    own cell and, near the lower edge, also to the cell beyond that edge.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,74 +72,92 @@ def spread_over_cells(classes: DataFrame, cosine: float) -> DataFrame:
                 edges, budgets = block_edges(d), block_budgets(d, cosine)
                 for b, budget in enumerate(budgets):
                     reach = int(np.ceil(np.sqrt(budget)))
-                    grid = turned[:, edges[b] : min(edges[b] + 2, edges[b + 1])].astype(np.int64)
-                    home, inside = np.divmod(grid, 2 * reach)
-                    for back in np.ndindex(*[2] * grid.shape[1]):
-                        goes = np.flatnonzero(((inside <= reach) | (np.array(back) == 0)).all(axis=1))
-                        cell = home[goes] - back
+                    home, inside = np.divmod(turned[:, edges[b]].astype(np.int64), 2 * reach)
+                    for back in (0, 1):
+                        goes = np.flatnonzero(inside <= reach) if back else np.arange(len(home))
                         kept = rows.take(pa.array(goes))
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(np.full(len(goes), d), pa.int32()),
                                 pa.array(np.full(len(goes), b), pa.int32()),
-                                pa.array(cell[:, 0], pa.int64()),
-                                pa.array(cell[:, -1], pa.int64()),
+                                pa.array(home[goes] - back, pa.int64()),
                                 kept.column("class"),
                                 kept.column("copies"),
                                 kept.column("vector"),
                                 pa.array(list(turned[goes]), pa.list_(pa.int16())),
                             ],
-                            names=["size", "part", "x", "y", "class", "copies", "vector", "turned"],
+                            names=["size", "part", "cell", "class", "copies", "vector", "turned"],
                         )
 
     kind = classes.schema["vector"].dataType.simpleString()
     return classes.select("class", "copies", "vector").mapInArrow(
         run,
-        f"size int, part int, x bigint, y bigint, class bigint, copies bigint, vector {kind}, turned array<smallint>",
+        f"size int, part int, cell bigint, class bigint, copies bigint, vector {kind}, turned array<smallint>",
     )
 
 
+def _close_pairs(block: np.ndarray, first: np.ndarray, second: np.ndarray, budget: float) -> Iterator[tuple]:
+    """Row pairs of ``first`` and ``second`` whose squared distance may be within ``budget``, in batches.
+
+    Rows are sorted by the block's last coordinate, and only tiles whose
+    ranges there come within reach are compared.  When both are the same rows,
+    each pair comes once.  Single precision leaves room for its errors.
+    """
+    same = first is second
+    budget = budget * 1.001 + 4096
+    first, second = (rows[np.argsort(block[rows, -1], kind="stable")] for rows in (first, second))
+    squares = (block * block).sum(axis=1)[:, None]
+    ones = np.ones_like(squares)
+    # One product gives |a|^2 + |b|^2 - 2ab.
+    left = np.hstack([block, squares, ones])[first]
+    right = np.hstack([-2 * block, ones, squares])[second]
+    order, reach = block[second, -1], np.sqrt(budget)
+    for s in range(0, len(first), TILE[0]):
+        rows = left[s : s + TILE[0]]
+        low = np.searchsorted(order, block[first[s], -1] - reach)
+        high = np.searchsorted(order, block[first[s + len(rows) - 1], -1] + reach, "right")
+        for t in range(max(low, s) if same else low, high, TILE[1]):
+            apart = rows @ right[t : min(t + TILE[1], high)].T
+            a, b = np.divmod(np.flatnonzero(apart <= budget), apart.shape[1])
+            a, b = a + s, b + t
+            if same:
+                a, b = a[a < b], b[a < b]
+            if len(a):
+                yield first[a], second[b]
+
+
 def _near_pairs(table: pa.Table, i: int, j: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows of all near pairs that this cell, block and pair of chunks answers for.
 
-    A pair belongs to the first block that it fits and, there, to the cell
-    with the lower home of both vectors in each direction.
+    A pair belongs to the first block that it fits and, there, to the lower
+    home cell of both vectors.
     """
-    size, part = table["size"][0].as_py(), table["part"][0].as_py()
-    cell = np.array([table["x"][0].as_py(), table["y"][0].as_py()])
+    size, part, cell = (table[name][0].as_py() for name in ("size", "part", "cell"))
     turned = _matrix(table["turned"].combine_chunks(), np.int32)
     unit = unit_vectors(_matrix(table["vector"].combine_chunks(), np.float64))
     chunk = table["chunk"].to_numpy()
     edges, budgets = block_edges(size), block_budgets(size, cosine)
-    own = turned[:, edges[part] : edges[part + 1]].astype(np.float32)
-    squares = (own * own).sum(axis=1)
-    first, second = np.flatnonzero(chunk == i), np.flatnonzero(chunk == j)
-    out = []
-    for s in range(0, len(first), ROWS):
-        rows = first[s : s + ROWS]
-        # Single precision finds candidates with room for its errors; whole numbers then decide.
-        apart = squares[rows, None] + squares[second] - 2 * (own[rows] @ own[second].T)
-        a, b = np.nonzero(apart <= budgets[part] * 1.001 + 4096)
-        a, b = rows[a], second[b]
-        if i == j:
-            a, b = a[a < b], b[a < b]
+    width = 2 * int(np.ceil(np.sqrt(budgets[part])))
+    first = np.flatnonzero(chunk == i)
+    second = first if i == j else np.flatnonzero(chunk == j)
+    found = [(first[:0], first[:0])]
+    block = turned[:, edges[part] : edges[part + 1]].astype(np.float32)
+    for a, b in _close_pairs(block, first, second, budgets[part]):
         for t in range(0, len(a), 1 << 16):
             p, q = a[t : t + (1 << 16)], b[t : t + (1 << 16)]
+            # Whole numbers decide alike in every task.
             fits = np.add.reduceat((turned[p] - turned[q]).astype(np.int64) ** 2, edges[:-1], axis=1) <= budgets
-            grid = turned[:, edges[part] : min(edges[part] + 2, edges[part + 1])]
-            home = np.minimum(grid[p], grid[q]) // (2 * int(np.ceil(np.sqrt(budgets[part]))))
-            here = fits[:, part] & ~fits[:, :part].any(axis=1) & (home[:, [0, -1]] == cell).all(axis=1)
+            home = np.minimum(turned[p, edges[part]], turned[q, edges[part]]) // width
+            here = fits[:, part] & ~fits[:, :part].any(axis=1) & (home == cell)
             p, q = p[here], q[here]
             near = (unit[p] * unit[q]).sum(axis=1) >= cosine
-            out.append((p[near], q[near]))
-    if not out:
-        return first[:0], second[:0]
-    return np.concatenate([p for p, _ in out]), np.concatenate([q for _, q in out])
+            found.append((p[near], q[near]))
+    return np.concatenate([p for p, _ in found]), np.concatenate([q for _, q in found])
 
 
 def near_classes(classes: DataFrame, cosine: float) -> DataFrame:
     """(class, links, root) per class and task: vectors linked there, and the smallest class links reach there."""
-    key = ["size", "part", "x", "y"]
+    key = ["size", "part", "cell"]
     cells = spread_over_cells(classes, cosine)
     chunks = cells.groupBy(*key).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     # Unit vectors reach only a few cells of each block, however many there are.
@@ -149,7 +167,7 @@ def near_classes(classes: DataFrame, cosine: float) -> DataFrame:
     rows = rows.withColumns({"i": F.least("chunk", "other"), "j": F.greatest("chunk", "other")})
 
     def join(group: tuple, table: pa.Table) -> pa.Table:
-        a, b = _near_pairs(table, group[4].as_py(), group[5].as_py(), cosine)
+        a, b = _near_pairs(table, group[3].as_py(), group[4].as_py(), cosine)
         ids, copies = table["class"].to_numpy(), table["copies"].to_numpy()
         links = np.zeros(len(ids), dtype=np.int64)
         np.add.at(links, a, copies[b])

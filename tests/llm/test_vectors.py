@@ -33,9 +33,12 @@ def sample(dimensions, n=400):
     return rows + [[1e-38] * dimensions, [3e38] * dimensions, [1.0], [2.0], [-1.0]] + [rows[0]] * 30
 
 
-@pytest.mark.parametrize(("dimensions", "chunk"), [(64, 2048), (64, 20), (3, 50), (1, 2048)])
-def test_links(spark, monkeypatch, dimensions, chunk):
+@pytest.mark.parametrize(
+    ("dimensions", "chunk", "tile"), [(64, 2048, (7, 30)), (64, 20, (512, 4096)), (3, 50, (5, 3)), (1, 2048, (512, 4096))]
+)
+def test_links(spark, monkeypatch, dimensions, chunk, tile):
     monkeypatch.setattr(vectors, "CHUNK", chunk)
+    monkeypatch.setattr(vectors, "TILE", tile)
     rows = sample(dimensions)
     table = spark.createDataFrame([(i, r, 0) for i, r in enumerate(rows)], "vec_id bigint, embedding array<float>, links int")
     assert sorted(map(tuple, vectors.link_vectors(table).collect())) == expected(rows)
