@@ -3,8 +3,9 @@
 A double average depends on summation order, so ties at x.xx5 would round
 differently from run to run.  Averages are instead computed exactly: each
 value is rounded to 6 decimals as a decimal, summed, divided with enough scale
-and rounded half away from zero.  Sum and count are ordinary Spark aggregates,
-so partial (map-side) aggregation and streaming state work unchanged.
+and rounded half away from zero.  Sums and counts are ordinary Spark
+aggregates, so partial (map-side) aggregation and streaming state work
+unchanged.
 """
 
 from __future__ import annotations
@@ -12,26 +13,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings as decimals with 6 fraction digits; |value| < 1e18.
-SCALED_TYPE = "decimal(24,6)"
+EXACT_BELOW = 1e22
+EXACT_TYPE = "decimal(28,6)"
 
 
-def scaled(value: Column) -> Column:
-    """``value`` rounded half up to 6 decimals as a decimal; NULL stays NULL."""
-    return value.try_cast(SCALED_TYPE)
+def finite(value: Column) -> Column:
+    """``value``, or NULL where it is infinite or not a number."""
+    return F.when(F.abs(value) < float("inf"), value)
 
 
-def exact_mean(total: Column, count: Column, digits: int = 2) -> Column:
-    """Mean ``total / count`` rounded half away from zero, as a double.
+def exact_average(value: Column) -> Column:
+    """Aggregate: mean of all finite values, rounded half away from zero to 2 decimals, as a double.
 
-    ``total`` is a sum of :func:`scaled` values and ``count`` their number.
-    The quotient keeps 17 fraction digits, far more than any rounding tie
-    needs, before the final rounding.  NULL when ``count`` is 0.
+    NULL when there is none.  Values of 1e22 and more, whose neighbours among
+    doubles lie over a million apart, are summed as doubles.
     """
-    quotient = F.try_divide(total.try_cast(SCALED_TYPE), count.try_cast("decimal(10,0)"))
-    return F.when(count > 0, F.round(quotient, digits).cast("double"))
-
-
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round a double half away from zero on its shortest decimal form."""
-    return F.round(value, digits)
+    value = finite(value)
+    small = F.abs(value) < EXACT_BELOW
+    total = F.sum(F.when(small, value).cast(EXACT_TYPE))
+    large = F.sum(F.when(~small, value))
+    count = F.nullif(F.count(value), F.lit(0)).cast("decimal(20,0)")
+    # Whole part and remainder are divided apart, so the remainder keeps 18 fraction digits.
+    rest = total % count
+    exact = ((total - rest) / count + F.round(rest / count, 2)).cast("double")
+    return F.when(large.isNull(), exact).otherwise((F.coalesce(total.cast("double"), F.lit(0.0)) + large) / count)

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hygrotherm.config import DEFAULT_WINDOW, HUMIDITY, TEMPERATURE, WindowSpec
-from hygrotherm.functions.numeric import exact_mean, scaled
+from hygrotherm.config import DEFAULT_WINDOW, METRICS, WindowSpec
+from hygrotherm.functions.numeric import exact_average, finite
 
 
 def _window(spec: WindowSpec) -> Column:
@@ -39,27 +39,14 @@ def window_average(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> Da
     A window whose values are all NULL still yields a row, with a NULL average.
     """
     agg = readings.groupBy("metric", "site_id", _window(spec).alias("w")).agg(
-        F.sum(scaled(F.col("value"))).alias("total"), F.count(scaled(F.col("value"))).alias("n")
+        exact_average(F.col("value")).alias("avg_value")
     )
     return agg.select(
         "metric", "site_id",
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        exact_mean(F.col("total"), F.col("n")).alias("avg_value"),
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "avg_value",
     )
 
 
-def _metric_sum(metric: str) -> tuple[Column, Column]:
-    v = scaled(F.when(F.col("metric") == metric, F.col("value")))
-    return F.sum(v).alias(f"{metric}_total"), F.count(v).alias(f"{metric}_n")
-
-
-def align_aggregate(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
-    """Aggregate of both metrics per site and window, before the averages are formed."""
-    t_sum, t_n = _metric_sum(TEMPERATURE.name)
-    h_sum, h_n = _metric_sum(HUMIDITY.name)
-    return readings.groupBy(_window(spec).alias("w"), "site_id").agg(t_sum, t_n, h_sum, h_n)
-
-
 def align_metrics(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
     """One row per site and window with both metrics' 2-decimal averages.
 
@@ -67,12 +54,13 @@ def align_metrics(readings: DataFrame, spec: WindowSpec = DEFAULT_WINDOW) -> Dat
     per metric) instead of aggregating each metric and joining the results,
     which needs one shuffle and one stateful operator instead of three.
     """
-    agg = align_aggregate(readings, spec)
+    agg = readings.groupBy(_window(spec).alias("w"), "site_id").agg(
+        *[exact_average(F.when(F.col("metric") == m.name, F.col("value"))).alias(f"{m.name}_avg") for m in METRICS]
+    )
     return agg.select(
         "site_id",
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        exact_mean(F.col("temperature_total"), F.col("temperature_n")).alias("temperature_avg"),
-        exact_mean(F.col("humidity_total"), F.col("humidity_n")).alias("humidity_avg"),
+        "temperature_avg", "humidity_avg",
     )
 
 
@@ -109,11 +97,10 @@ def metric_averages(readings: DataFrame, metric: str, spec: WindowSpec = DEFAULT
 def tumbling_average(readings: DataFrame, duration: str = "1 minute") -> DataFrame:
     """Exact 2-decimal mean and value count per metric, site and tumbling window."""
     agg = readings.groupBy("metric", "site_id", F.window(F.col("event_ts"), duration).alias("w")).agg(
-        F.sum(scaled(F.col("value"))).alias("total"), F.count(scaled(F.col("value"))).alias("n")
+        exact_average(F.col("value")).alias("avg_value"), F.count(finite(F.col("value"))).alias("value_count")
     )
     return agg.select(
         "metric", "site_id",
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        exact_mean(F.col("total"), F.col("n")).alias("avg_value"),
-        F.col("n").alias("value_count"),
+        "avg_value", "value_count",
     )

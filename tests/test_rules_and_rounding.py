@@ -61,6 +61,9 @@ def _readings(spark, rows):
     ([20.0, 20.0, 26.0, None], 22.0, 22.0),
     ([None], None, None),
     ([-0.005], -0.01, -0.0),
+    ([1e20, 20.0], 5.000000000000000001e19, 5e19),
+    ([1e300, 1.0, None], 5e299, 5e299),
+    ([float("inf"), float("nan"), 7.0], 7.0, 7.0),
 ])
 def test_exact_average_and_display_rounding(spark, values, avg, shown):
     t0 = dt.datetime(2024, 1, 1, 0, 0, 7)
