@@ -72,27 +72,27 @@ FROM (
 
 # Exact mean of values at 6 decimals, rounded half away from zero to 2 decimals:
 # s is the sum in millionths, n the count.
-_MEAN2 = (
+MEAN_SQL = (
     "CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs({s}) + {n} * 10000) // (2 * {n} * 10000)) / 100.0 END"
 )
-_MICRO = "round(value * 1000000)::HUGEINT"
+MICRO_SQL = "round(value * 1000000)::HUGEINT"
 
 WINDOW_AVERAGE_SQL = f"""
-SELECT metric, site_id, window_start, window_end, {_MEAN2.format(s='s', n='n')} AS avg_value
+SELECT metric, site_id, window_start, window_end, {MEAN_SQL.format(s='s', n='n')} AS avg_value
 FROM (
-  SELECT metric, site_id, window_start, window_end, sum({_MICRO}) AS s, count(value) AS n
+  SELECT metric, site_id, window_start, window_end, sum({MICRO_SQL}) AS s, count(value) AS n
   FROM ({SLIDING_WINDOWS_SQL}) GROUP BY ALL
 )
 """
 
 ALIGN_METRICS_SQL = f"""
 SELECT site_id, window_start, window_end,
-       {_MEAN2.format(s='ts', n='tn')} AS temperature_avg, {_MEAN2.format(s='hs', n='hn')} AS humidity_avg
+       {MEAN_SQL.format(s='ts', n='tn')} AS temperature_avg, {MEAN_SQL.format(s='hs', n='hn')} AS humidity_avg
 FROM (
   SELECT site_id, window_start, window_end,
-    sum(CASE WHEN metric = 'temperature' THEN {_MICRO} END) AS ts,
+    sum(CASE WHEN metric = 'temperature' THEN {MICRO_SQL} END) AS ts,
     count(CASE WHEN metric = 'temperature' THEN value END) AS tn,
-    sum(CASE WHEN metric = 'humidity' THEN {_MICRO} END) AS hs,
+    sum(CASE WHEN metric = 'humidity' THEN {MICRO_SQL} END) AS hs,
     count(CASE WHEN metric = 'humidity' THEN value END) AS hn
   FROM ({SLIDING_WINDOWS_SQL}) GROUP BY ALL
 )
@@ -475,9 +475,9 @@ SELECT metric, rank::INTEGER AS rank, site_id, reading_count FROM (
 
 TUMBLING_MINUTE_SQL = f"""
 SELECT metric, site_id, make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end,
-       {_MEAN2.format(s='s', n='n')} AS avg_value, n AS value_count
+       {MEAN_SQL.format(s='s', n='n')} AS avg_value, n AS value_count
 FROM (
-  SELECT metric, site_id, epoch_us(event_ts) // 60000000 * 60000000 AS ws, sum({_MICRO}) AS s, count(value) AS n
+  SELECT metric, site_id, epoch_us(event_ts) // 60000000 * 60000000 AS ws, sum({MICRO_SQL}) AS s, count(value) AS n
   FROM {_R} WHERE event_ts IS NOT NULL GROUP BY ALL
 )
 """
@@ -487,12 +487,6 @@ SELECT * FROM ({STATUS_BACKFILL_SQL})
 WHERE status IN ('CRITICAL_HOT_HUMID', 'CRITICAL_COLD_DRY', 'WARNING_HOT', 'WARNING_COLD', 'WARNING_HUMID', 'WARNING_DRY')
 """
 
-WATERMARK_READINGS_SQL = f"""
-SELECT metric, site_id, window_start, window_end, count(*) AS reading_count,
-       {_MEAN2.format(s='sum(' + _MICRO + ')', n='count(value)')} AS avg_value
-FROM ({SLIDING_WINDOWS_SQL}) GROUP BY metric, site_id, window_start, window_end
-"""
-
 READ_TOPIC_SQL = """
 SELECT 'temperature' AS metric, topic, kafka_partition, kafka_offset, timezone('UTC', broker_ts) AS broker_ts, key, value
 FROM temperature_feed
@@ -627,7 +621,6 @@ REFERENCE_SQL = {
     "heavy_hitter_sites": HEAVY_HITTER_SITES_SQL,
     "tumbling_minute_stream": TUMBLING_MINUTE_SQL,
     "alert_stream": ALERT_STREAM_SQL,
-    "watermark_readings": WATERMARK_READINGS_SQL,
     "read_topic": READ_TOPIC_SQL,
     "archive_raw_feed": ARCHIVE_RAW_FEED_SQL,
 }
