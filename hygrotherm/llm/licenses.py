@@ -1,16 +1,19 @@
 """License statements in texts: named phrases, and blocks that contain most of a known notice.
 
-The notices are found by an exact set-similarity join.  Tokens are ordered by
-how many text blocks of the whole corpus have them; a block that contains the
+A block is any run of words up to ``SPREAD`` times as long as the notice, so
+line breaks, comment marks and a few words in between do not hide one.  The
+notices are found by an exact set-similarity join.  Tokens are ordered by how
+often the whole corpus has them; a text with a block that contains the
 required share of a notice must have one of the notice's rarest tokens
 (prefix filter), enough tokens of its own (length filter), and enough notice
-tokens left after the first shared one (positional filter).  Only blocks that
-pass all three are compared.
+tokens left after the first shared one (positional filter).  Only the blocks
+of texts that pass all three are compared.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +45,7 @@ NOTICES = {
 }
 
 CONTAINMENT = 0.8
+SPREAD = 2
 
 # Bytes of words (digits, letters, all non-ASCII) with A-Z in lower case; every other byte separates words.
 WORD_BYTES = bytes(
@@ -64,28 +68,46 @@ def _positions(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 def token_frequencies(texts: DataFrame, tokens: set[bytes]) -> dict[bytes, int]:
-    """In how many text blocks (lines) of the whole corpus each of the given tokens stands."""
+    """How often each of the given tokens stands in the whole corpus."""
 
     def prepare():
         def compute(batch: list[str]) -> dict[str, list]:
-            found = []
-            for t in batch:
-                blocks = split_words(t)
-                if tokens.isdisjoint(blocks):
-                    found.append([])
-                    continue
-                found.append(
-                    [w.decode() for line in t.split("\n") for w in tokens.intersection(split_words(line))]
-                )
-            return {"tokens": found}
+            counts = (Counter(filter(tokens.__contains__, split_words(t))) for t in batch)
+            return {"tokens": [[{"token": w.decode(), "count": n} for w, n in c.items()] for c in counts]}
 
         return compute
 
-    blocks = map_texts(texts.select("text"), prepare, "tokens array<string>")
-    counts = blocks.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    found = map_texts(texts.select("text"), prepare, "tokens array<struct<token: string, count: bigint>>")
+    counts = found.select(F.inline("tokens")).groupBy("token").agg(F.sum("count").alias("count"))
     return {r["token"].encode(): r["count"] for r in counts.collect()}  # one row per notice token at most
 
 
+def fullest_blocks(words: list[bytes], tokens: set[bytes], least: int, width: int) -> list[tuple[int, int]]:
+    """(first word, distinct tokens) of blocks of at most ``width`` words with ``least`` or more of ``tokens``.
+
+    Of blocks that overlap, the first one with the most tokens is returned.
+    """
+    at = [i for i, w in enumerate(words) if w in tokens]
+    seen: Counter[bytes] = Counter()
+    found, end, first = [], -1, 0
+    for i in at:
+        seen[words[i]] += 1
+        # A word that comes again later in the block is not needed at its start.
+        while i - at[first] >= width or seen[words[at[first]]] > 1:
+            seen[words[at[first]]] -= 1
+            if not seen[words[at[first]]]:
+                del seen[words[at[first]]]
+            first += 1
+        if len(seen) >= least:
+            if at[first] > end:
+                found.append((at[first], len(seen)))
+                end = i
+            elif len(seen) > found[-1][1]:
+                found[-1] = (at[first], len(seen))
+                end = i
+    return found
+
+
 def find_licenses(
     texts: DataFrame,
     phrases: dict[str, str] = PHRASES,
@@ -95,12 +117,13 @@ def find_licenses(
     """``texts(..., text)`` with the text replaced by what was found in it.
 
     Adds n_words, phrases (label and first word of every phrase place) and
-    notices (label, line and share of every line that contains at least
+    notices (label, first word and share of every block that contains at least
     ``containment`` of a notice's distinct tokens).  Null and empty texts have
     no words and no findings; repeated rows are each judged.
     """
     wanted = [(p.encode().split(), label) for p, label in phrases.items()]
     sets = {label: set(split_words(t)) for label, t in notices.items()}
+    widths = {label: SPREAD * len(split_words(t)) for label, t in notices.items()}
     frequency = token_frequencies(texts, set().union(*sets.values())) if sets else {}
     index: dict[bytes, list[tuple[str, int]]] = {}
     least = {label: math.ceil(containment * len(s) - 1e-9) for label, s in sets.items()}
@@ -112,19 +135,17 @@ def find_licenses(
     def prepare():
         rare = set(index)
 
-        def contained(line: str) -> list[tuple[str, float]]:
-            block = set(split_words(line))
-            left: dict[str, int] = {}  # most notice tokens that the block can still share
-            for w in rare & block:
+        def contained(words: list[bytes], have: set[bytes]) -> list[dict]:
+            left: dict[str, int] = {}  # most notice tokens that the text can still share
+            for w in rare & have:
                 for label, rest in index[w]:
                     left[label] = max(left.get(label, 0), rest)
-            out = []
-            for label, most in sorted(left.items()):
-                if min(most, len(block)) >= least[label]:
-                    shared = len(sets[label] & block)
-                    if shared >= least[label]:
-                        out.append((label, shared / len(sets[label])))
-            return out
+            return [
+                {"label": label, "word": at, "share": shared / len(sets[label])}
+                for label, most in sorted(left.items())
+                if min(most, len(have), len(sets[label] & have)) >= least[label]
+                for at, shared in fullest_blocks(words, sets[label], least[label], widths[label])
+            ]
 
         def compute(batch: list[str]) -> dict[str, list]:
             n_words, named, noticed = [], [], []
@@ -140,15 +161,7 @@ def find_licenses(
                         for at in _positions(words, phrase)
                     ]
                 )
-                noticed.append(
-                    []
-                    if rare.isdisjoint(have)
-                    else [
-                        {"label": label, "line": i, "share": share}
-                        for i, line in enumerate(text.split("\n"))
-                        for label, share in contained(line)
-                    ]
-                )
+                noticed.append(contained(words, have))
             return {"n_words": n_words, "phrases": named, "notices": noticed}
 
         return compute
@@ -157,7 +170,7 @@ def find_licenses(
         texts,
         prepare,
         "n_words bigint, phrases array<struct<label: string, word: bigint>>, "
-        "notices array<struct<label: string, line: bigint, share: double>>",
+        "notices array<struct<label: string, word: bigint, share: double>>",
     )
 
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import textwrap
 
 from hygrotherm.llm import licenses
 from tests.llm.texts import documents, save
@@ -60,6 +61,30 @@ def test_report(spark, scratch_dir):
     assert any(set(r["labels"].split(",")) - set(r["base_labels"].split(",")) - {""} for r in rows)
 
 
+def test_wrapped_notices(spark):
+    texts, labels = [], []
+    for label, notice in licenses.NOTICES.items():
+        for mark in ("", " * ", "# ", "// ", "REM "):
+            lines = textwrap.wrap(notice, 60)
+            texts.append("int x;\n\n" + "\n".join(mark + line for line in [*lines, "", *lines]) + "\nint y;")
+            labels.append(label)
+    # All words of a notice, but too far apart to be one.
+    texts.append(" ".join(w + " other words" * 9 for w in licenses.NOTICES["bsd"].split()))
+    rows = licenses.find_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[(n["label"], n["share"]) for n in r["notices"]] for r in rows] == [[(x, 1.0)] * 2 for x in labels] + [[]]
+
+
+def test_blocks_against_every_window():
+    pick = random.Random(8)
+    tokens = {b"a", b"b", b"c", b"d", b"e"}
+    for _ in range(2000):
+        words = [pick.choice([b"a", b"b", b"c", b"d", b"e", b"x", b"y"]) for _ in range(pick.randrange(40))]
+        most = max((len(tokens & set(words[i : i + 7])) for i in range(len(words))), default=0)
+        found = licenses.fullest_blocks(words, tokens, 4, 7)
+        assert max((n for _, n in found), default=0) == (most if most >= 4 else 0)
+        assert all(len(tokens & set(words[at : at + 7])) >= n for at, n in found)
+
+
 def test_empty_table(spark, scratch_dir):
     save(documents(spark, []), scratch_dir, "documents")
     assert licenses.license_report(spark, scratch_dir).count() == 0
