@@ -19,7 +19,33 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# Looks ahead only: upper-case words and numbers after an account number look like more groups of it.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
+# Characters of the account numbers of every country that has them.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 # Words that make a span of the kind more likely when they stand nearby.
 CONTEXT = {
@@ -65,11 +91,26 @@ def _octet(part: str) -> bool:
     return len(short) <= 3 and int(short or 0) <= 255
 
 
+def _accounts(text: str) -> list[tuple[int, int]]:
+    """Places of bank account numbers, each ending where its country's length is reached."""
+    found, end = [], 0
+    for m in IBAN.finditer(text):
+        if m.start() < end:
+            continue
+        groups = m[1].split(" ")
+        for n in range(1, len(groups) + 1):
+            code = "".join(groups[:n])
+            if len(code) == IBAN_LENGTHS.get(code[:2]) and mod97(code):
+                end = m.start() + len(code) + n - 1
+                found.append((m.start(), end))
+    return found
+
+
 def find_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all confirmed spans, by start and then by kind as listed in ``KINDS``.
 
     Matches of a kind are leftmost and do not overlap; one that fails its
-    check is dropped without a second try inside it.
+    check is dropped without a second try inside it, except for account numbers.
     """
     spans = []
     if "@" in text:
@@ -82,9 +123,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         spans += [
             (m.start(), 3, m.end()) for m in PHONE.finditer(text) if 10 <= sum(c.isdigit() for c in m[0]) <= 15
         ]
-    for m in IBAN.finditer(text):
-        if 15 <= len(code := m[0].replace(" ", "")) <= 34 and mod97(code):
-            spans.append((m.start(), 4, m.end()))
+    spans += [(s, 4, e) for s, e in _accounts(text)]
     return [(s, e, KINDS[k]) for s, k, e in sorted(spans)]
 
 

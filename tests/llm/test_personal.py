@@ -59,6 +59,25 @@ def test_chosen_texts(text):
     assert base(text) == plain(text)
 
 
+# Published example numbers, not real accounts.
+@pytest.mark.parametrize(
+    "number",
+    [
+        "ES91 2100 0418 4502 0005 1332",
+        "ES9121000418450200051332",
+        "BE68 5390 0754 7034",
+        "AT61 1904 3002 3457 3201",
+        "SE45 5000 0000 0583 9825 7466",
+        "DE89 3704 0044 0532 0130 00",
+    ],
+)
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " EUR", " 1500 EUR", " 2024", " NL91 ABNA 0417 1643 00"])
+def test_account_numbers_end_at_their_length(number, after):
+    spans = [(s, e) for s, e, kind in personal.find_spans("REF AB12 " + number + after) if kind == "iban"]
+    assert spans[0] == (9, 9 + len(number))
+    assert len(spans) == 1 + ("NL91" in after)
+
+
 def test_report(spark, scratch_dir):
     save(documents(spark, TEXTS), scratch_dir, "documents")
     rows = personal.personal_data_report(spark, scratch_dir).orderBy("doc_id").collect()
