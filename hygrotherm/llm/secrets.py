@@ -45,7 +45,16 @@ ASSIGNED = SecretRule(
 ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]+", least=20)
 HEX_STRING = SecretRule("hex", r"[0-9a-f]{24,}", least=24)
 HOSTING_TOKEN = SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}", least=40)
-PRIVATE_KEY = SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----", least=27)
+# Up to the END line; where that is missing, over header lines and long base64 runs, and a last line that may be short.
+PRIVATE_KEY = SecretRule(
+    "private_key",
+    r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END (?:[A-Z]+ )?PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info): [^\r\n]*+)*+(?:[^A-Za-z0-9-]*+[A-Za-z0-9+/=]{20,}+)*+"
+    r"(?:\r?\n[\x20\t]*+[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?:[\r\n]|\z)))?)",
+    least=27,
+    version=2,
+)
 
 BASE_RULES = (ASSIGNED, ACCESS_KEY, HEX_STRING)
 RULES = (*BASE_RULES, HOSTING_TOKEN, PRIVATE_KEY)

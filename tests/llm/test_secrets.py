@@ -77,3 +77,27 @@ def test_redaction_keeps_everything_else(spark):
     assert text[3] == "[SECRET] and [SECRET]; again token : 'abc' [SECRET]\""
     assert text[4] == "[SECRET]"
     assert text[8] == "[SECRET]"
+
+
+def test_whole_private_keys_are_masked(spark):
+    # Made-up key bodies.
+    lines = ["MIIEvQ+/" * 8] * 12 + ["Zm9vYmFy/w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    keys = [
+        "\n".join([begin, *lines, end]),
+        "\r\n".join([begin, *headers, *lines, end]),
+        "\\n".join([begin, *lines, end]),
+        " ".join([begin, *lines, end]),
+        "\n".join([begin, *lines]),
+        "\n".join([begin, *headers, *lines]),
+        "\n".join([begin, lines[0], "MIIE"]),
+        "\n".join([begin, "MIIE"]),
+    ]
+    texts = [f"before {k}\n\nafter it - more words" for k in keys]
+    texts.append(f"{begin} starts a key - " + "a-b " * 100_000)
+    texts.append(f"{keys[4]}\n{keys[0]}\nlast words")
+    out = [r["text"] for r in secrets.redact_secrets(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert out[:-2] == ["before [SECRET]\n\nafter it - more words"] * len(keys)
+    assert out[-2] == "[SECRET]" + texts[-2][len(begin) :]
+    assert out[-1] == "[SECRET]\n[SECRET]\nlast words"
