@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before kept and returns documents
-with the same columns; the last returns the packed pieces.
+with the same columns; the last returns the packed pieces with their token ids.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of all documents with their places in sequences of 2048 tokens."""
+    """Token ids of all documents, in pieces with their places in sequences of 2048 tokens."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

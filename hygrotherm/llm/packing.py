@@ -55,7 +55,7 @@ def byte_level_encoding(tokenizer_json: str):
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
-    """``docs(doc_id, text)`` as pieces (doc_id, piece, start, length, ids_crc32).
+    """``docs(doc_id, text)`` as pieces (doc_id, piece, start, length, ids).
 
     A document is its text's ids and ``end_id``; a null text is an empty one.
     Only documents of more than ``capacity`` ids are cut, into full pieces
@@ -69,17 +69,14 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         encoding = byte_level_encoding(sent.value)
 
         def pieces(text: str) -> list[dict]:
-            ids = np.array([*encoding.encode_ordinary(text), end_id], dtype="<u4")
+            ids = np.array([*encoding.encode_ordinary(text), end_id], dtype=np.int32)
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
-            return [
-                {"start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])}
-                for a, b in zip(cuts, cuts[1:], strict=False)
-            ]
+            return [{"start": a, "length": b - a, "ids": ids[a:b]} for a, b in zip(cuts, cuts[1:], strict=False)]
 
         return lambda batch: {"pieces": [pieces(t) for t in batch]}
 
     cut = map_texts(
-        docs.select("doc_id", "text"), prepare, "pieces array<struct<start: bigint, length: bigint, ids_crc32: bigint>>"
+        docs.select("doc_id", "text"), prepare, "pieces array<struct<start: bigint, length: bigint, ids: array<int>>>"
     )
     return cut.select("doc_id", F.posexplode("pieces").alias("piece", "p")).select("doc_id", "piece", "p.*")
 
@@ -243,10 +240,29 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize, cut and pack ``docs(doc_id, text)``; see :func:`cut_into_pieces` and :func:`pack`."""
+    """Tokenize, cut and pack ``docs(doc_id, text)``; see :func:`cut_into_pieces` and :func:`pack`.
+
+    A training sequence is the ``ids`` of all rows with its ``sequence_id``, by ``offset``.
+    """
     return pack(cut_into_pieces(docs, tokenizer_path, capacity), capacity)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``ids_crc32``, of the ids as little-endian 32-bit numbers, in place of ``ids``."""
+    kept = pieces.columns
+    columns = ["ids_crc32" if c == "ids" else c for c in kept]
+    schema = pieces.withColumn("ids", F.lit(0).cast("bigint")).toDF(*columns).schema
+
+    def run(batches):
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<i4", copy=False)) for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sums, pa.int64()) if c == "ids" else batch.column(c) for c in kept], names=columns
+            )
+
+    return pieces.mapInArrow(run, schema)
+
+
 def packing_report(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """All documents in sequences of at most 2048 tokens.
 
@@ -256,4 +272,4 @@ def packing_report(spark: SparkSession, folder: str, tokenizer_path: str | None
     in the folder that the environment variable TOKENIZER_DIR names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(read_table(spark, folder, "documents"), path)
+    return with_checksums(pack_documents(read_table(spark, folder, "documents"), path))

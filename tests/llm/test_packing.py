@@ -88,3 +88,14 @@ def test_report(spark, scratch_dir, texts):
         assert sum(n for _, n in spans) <= 2048
     total = sum(r["length"] for r in rows)
     assert len(sequences) <= 1.03 * -(-total // 2048) + 1
+
+
+def test_sequences_hold_the_tokens_of_their_documents(spark):
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoding = packing.byte_level_encoding(f.read())
+    texts = [None, "a b", "some words " * 40, "longer than one sequence " * 900]
+    rows = packing.pack_documents(documents(spark, texts), TOKENIZER).collect()
+    for i, text in enumerate(texts):
+        own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
+        assert [t for r in own for t in r["ids"]] == [*encoding.encode_ordinary(text or ""), 0]
+        assert all(len(r["ids"]) == r["length"] for r in own)
