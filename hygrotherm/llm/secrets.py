@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hygrotherm.session import scratch_path
 from hygrotherm.sources.tables import read_table
 
 
@@ -154,35 +155,38 @@ def findings_by_path(paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRul
     return paths.withColumn("salt", salt).join(salted, ["blob_id", "salt"], "left").drop("salt")
 
 
-def update_ledger(versions: DataFrame, ledger_path: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+def update_ledger(versions: DataFrame, ledger_path: str | None = None, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """Scan what the ledger folder lacks, append it there, and return the whole ledger.
 
     Repeating a run after a failure scans only what was not yet appended.
+    Without a path the ledger is a new folder under the checkpoint folder.
     """
     spark = versions.sparkSession
+    ledger_path = ledger_path or scratch_path(spark, "secret_ledger")
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
     known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
     scan_unseen(versions, known, rules).write.mode("append").parquet(ledger_path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
 
 
-def scan_texts(texts: DataFrame) -> DataFrame:
-    """``texts(doc_id, text)`` as (doc_id, findings), scanning each distinct text once.
+def scan_texts(texts: DataFrame, ledger_path: str | None = None) -> DataFrame:
+    """``texts(doc_id, text)`` as (doc_id, findings), scanning each distinct text that the ledger lacks once.
 
     ``findings`` is null for a text without secrets.  Null texts count as
     empty; rows with a null or repeated ``doc_id`` each give their own row.
     """
     versions = with_blob_id(texts.select("doc_id", "text"))
-    ledger = scan_unseen(versions.select("blob_id", "text"))
+    ledger = update_ledger(versions.select("blob_id", "text"), ledger_path)
     return findings_by_path(versions.select("doc_id", "blob_id"), ledger).select("doc_id", "findings")
 
 
-def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+def secret_report(spark: SparkSession, folder: str, ledger_path: str | None = None) -> DataFrame:
     """Secrets of every document: counts by base rule, a digest of their places, and all places.
 
     One row per document: doc_id, n_assign, n_access, n_hex, base_sha256 (of
     the comma-joined ``kind:start:end`` of the three base rules) and spans
     (the same text for all rules).  Places are code points, end exclusive.
+    Runs that name the same ledger folder scan only new texts and rules.
     """
     found = F.coalesce("findings", _no_findings())
     base = F.filter(found, lambda x: x["place"] < len(BASE_RULES))
@@ -193,7 +197,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def count(rule: SecretRule) -> Column:
         return F.size(F.filter(found, lambda x: x["kind"] == rule.kind)).cast("bigint").alias(f"n_{rule.kind}")
 
-    return scan_texts(read_table(spark, folder, "documents")).select(
+    return scan_texts(read_table(spark, folder, "documents"), ledger_path).select(
         "doc_id",
         *[count(r) for r in BASE_RULES],
         F.sha2(joined(base), 256).alias("base_sha256"),
@@ -201,14 +205,14 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", ledger_path: str | None = None) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; all rows and columns are kept.
 
     Overlapping findings are replaced by one mask.  Texts without secrets,
-    null ones included, stay as they are.
+    null ones included, stay as they are.  Texts in the ledger are not scanned again.
     """
     versions = with_blob_id(docs.select("text"))
-    ledger = scan_unseen(versions).where(F.size("findings") > 0)
+    ledger = update_ledger(versions, ledger_path)
     # Column names that the documents may have themselves are avoided by nesting the row.
     rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob_id"))
     joined = findings_by_path(rows, ledger)

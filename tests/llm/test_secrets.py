@@ -101,3 +101,15 @@ def test_whole_private_keys_are_masked(spark):
     assert out[:-2] == ["before [SECRET]\n\nafter it - more words"] * len(keys)
     assert out[-2] == "[SECRET]" + texts[-2][len(begin) :]
     assert out[-1] == "[SECRET]\n[SECRET]\nlast words"
+
+
+def test_later_runs_scan_only_new_texts(spark, scratch_dir):
+    path = f"{scratch_dir}/ledger"
+    save(documents(spark, TEXTS[:5]), scratch_dir, "documents")
+    first = secrets.secret_report(spark, scratch_dir, path).orderBy("doc_id").collect()
+    assert spark.read.parquet(path).count() == 4  # the null text is an empty one
+    assert secrets.secret_report(spark, scratch_dir, path).orderBy("doc_id").collect() == first
+    assert spark.read.parquet(path).count() == 4
+    masked = secrets.redact_secrets(documents(spark, TEXTS[3:6]), ledger_path=path).orderBy("doc_id").collect()
+    assert "hunter22" not in masked[0]["text"]
+    assert spark.read.parquet(path).count() == 5
