@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 
 from hygrotherm.config import DEFAULT_WINDOW, HUMIDITY, TEMPERATURE
 from hygrotherm.functions.timeparse import utc_date
-from hygrotherm.operators import conditions, joins, quality, readings as rd, sequences, series, stats, windows
+from hygrotherm.operators import (
+    climate,
+    conditions,
+    curation,
+    joins,
+    quality,
+    readings as rd,
+    regions,
+    sequences,
+    series,
+    stats,
+    studies,
+    windows,
+)
 from hygrotherm.plans import backfill, models, reports
 from hygrotherm.session import materialize, scratch_path
 from hygrotherm.sources import messages, status_table
@@ -424,6 +437,70 @@ def rate_of_change_alerts(spark: SparkSession, base: str) -> DataFrame:
     return series.rate_of_change_alerts(_window_averages_once(spark, base))
 
 
+# Curated readings and what builds on them ---------------------------------
+
+def curated_readings(
+    spark: SparkSession, base: str, curated_folder: str | None = None, rejected_folder: str | None = None
+) -> DataFrame:
+    """Write each physical reading once, under its registered site, and every rejected record with its reason.
+
+    The copies of the curated readings and the rejected records add up to the
+    records of both feeds.  Both tables are replaced; without folders they go
+    to new ones in the shared checkpoint folder.  Returns the curated table.
+    """
+    records = rd.validated_readings(read_feeds(spark, base)).drop("reason", "valid")
+    judged = curation.judge_readings(records, read_sites(spark, base))
+    # Payloads are decoded once; only rejected ones are kept.
+    judged = materialize(judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))))
+    rejected = judged.where("reason is not null").select(
+        "metric", "topic", "kafka_partition", "kafka_offset", "broker_ts", "key", F.col("payload").alias("value"), "reason"
+    )
+    rejected.write.mode("overwrite").parquet(rejected_folder or scratch_path(spark, "rejected_readings"))
+    folder = curated_folder or scratch_path(spark, "curated_readings")
+    (
+        curation.curate_readings(judged).withColumn("event_date", utc_date(F.col("event_ts")))
+        .repartitionByRange("event_date", "site_id", "event_ts")
+        .write.mode("overwrite").partitionBy("event_date").parquet(folder)
+    )
+    return spark.read.parquet(folder).select(*curation.CURATED_COLUMNS)
+
+
+def _curated(spark: SparkSession, base: str) -> DataFrame:
+    return curation.curate_readings(curation.judge_readings(_readings(spark, base), read_sites(spark, base)))
+
+
+def condensation_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes in which moist air condenses on goods that are still as cold as the hour before."""
+    return climate.condensation_risk(_curated(spark, base))
+
+
+def cold_chain_compliance(spark: SparkSession, base: str) -> DataFrame:
+    """Daily storage record of each medicine warehouse: time outside its band and mean kinetic temperature."""
+    return climate.cold_chain_compliance(_curated(spark, base), read_sites(spark, base), read_band_profiles(spark, base))
+
+
+# Studies and reports above single sites -----------------------------------
+
+def watermark_delay_study(spark: SparkSession, base: str) -> DataFrame:
+    """For seven watermark delays, the windows a monitor would miss or report with a wrong status."""
+    return studies.watermark_delay_study(_readings(spark, base))
+
+
+def band_profile_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Every site's alert counts under each band profile, compared with its own."""
+    return studies.band_profile_backtest(_aligned(spark, base), read_sites(spark, base), read_band_profiles(spark, base))
+
+
+def regional_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents that hit several sites of a region at once, such as power cuts and heat waves."""
+    return regions.regional_incidents(site_band_status(spark, base), read_sites(spark, base))
+
+
+def alert_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Alert totals by hour and day for sites, regions, goods classes and the whole company."""
+    return regions.alert_totals(site_band_status(spark, base), read_sites(spark, base))
+
+
 # Models ------------------------------------------------------------------
 
 def kmeans_site_profiles(spark: SparkSession, base: str) -> DataFrame:
