@@ -9,6 +9,8 @@ directly to change parameters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,23 @@ from hygrotherm.operators import (
     series,
     stats,
     studies,
+    summaries,
     windows,
 )
 from hygrotherm.plans import backfill, models, reports
 from hygrotherm.session import materialize, scratch_path
 from hygrotherm.sources import messages, status_table
-from hygrotherm.sources.tables import read_band_profiles, read_feeds, read_goods_checks, read_sites
+from hygrotherm.sources.tables import (
+    read_band_profiles,
+    read_feeds,
+    read_goods_checks,
+    read_sites,
+    read_table,
+    table_path,
+)
+from hygrotherm.streaming import silence
+
+log = logging.getLogger(__name__)
 
 
 def _readings(spark: SparkSession, base: str) -> DataFrame:
@@ -265,8 +278,6 @@ def status_table_merge(spark: SparkSession, base: str, table: str | None = None)
 
 def read_topic(spark: SparkSession, base: str) -> DataFrame:
     """Both topics from the earliest record to the end, read from the feed tables as the replay source."""
-    from hygrotherm.sources.tables import table_path
-
     folders = {m: table_path(base, f"{m}_feed") for m in ("temperature", "humidity")}
     return messages.read_topic(spark, folders=folders, stream=False, starting_offsets="earliest")
 
@@ -501,8 +512,42 @@ def alert_totals(spark: SparkSession, base: str) -> DataFrame:
     return regions.alert_totals(site_band_status(spark, base), read_sites(spark, base))
 
 
+def rolling_summaries(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Sites reporting and typical values over the last three hours, from stored hourly summaries."""
+    folder = folder or scratch_path(spark, "hourly_summaries")
+    summaries.add_summaries(summaries.summarize_hours(_readings(spark, base), read_sites(spark, base)), folder, "all")
+    return summaries.summaries_over_span(summaries.read_summaries(spark, folder))
+
+
+def silence_alarms(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Stream both feeds and the registry; alarms for sites silent for over a minute, and their all-clears."""
+    folder = folder or scratch_path(spark, "silence_alarms")
+    since = read_feeds(spark, base).agg(F.min("broker_ts")).first()[0]
+    notices = f"{folder}/notices"
+    if since is not None:
+        # A glob keeps each table's folder as the stream's base path.
+        records = messages.read_topic(spark, folders={m: table_path(base, f"{m}_fee[d]") for m in ("temperature", "humidity")})
+        registry = spark.readStream.schema(read_sites(spark, base).schema).parquet(table_path(base, "site[s]"))
+        silence.start_silence_alarms(
+            records, registry, since=since, checkpoint=f"{folder}/checkpoint", folder=notices, trigger={"availableNow": True}
+        ).awaitTermination()
+    else:
+        spark.createDataFrame([], silence.NOTICE_TABLE).write.mode("append").parquet(notices)
+    return spark.read.schema(silence.NOTICE_TABLE).parquet(notices)
+
+
 # Models ------------------------------------------------------------------
 
+def spoilage_holdout_test(spark: SparkSession, base: str, quality_folder: str | None = None) -> DataFrame:
+    """Predict later release checks from earlier ones; how well is written to a one-row table and logged."""
+    scored = materialize(models.spoilage_holdout(read_table(spark, base, "release_checks"), _readings(spark, base), read_sites(spark, base)))
+    folder = quality_folder or scratch_path(spark, "spoilage_holdout_quality")
+    models.holdout_quality(scored).write.mode("overwrite").parquet(folder)
+    log.info("held-out quality: %s", spark.read.parquet(folder).first())
+    return scored
+
+
+
 def kmeans_site_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Registered sites clustered by climate profile."""
     return models.kmeans_site_profiles(_statuses(spark, base), read_sites(spark, base))

@@ -8,15 +8,18 @@ distributed operators above.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrotherm.functions.rules import is_alert
 from hygrotherm.functions.timeparse import floor_time
+from hygrotherm.operators.climate import minute_climate
+from hygrotherm.operators.curation import is_possible
 from hygrotherm.session import materialize
 
 PROFILE_FEATURES = [
@@ -120,3 +123,93 @@ def condition_forecast(avgs: DataFrame, history_s: int = 3600, horizon_s: int =
         F.coalesce(F.col("slope"), F.lit(0.0)).alias("slope_per_hour"),
         "fit_windows",
     )
+
+
+HOUR_FEATURES = [
+    f"{how}_{metric}" for metric in ("temperature", "humidity") for how in ("mean", "lowest", "highest", "spread", "minutes")
+]
+
+
+def climate_before(checks: DataFrame, readings: DataFrame) -> DataFrame:
+    """``checks(release_id, site_id, checked_at, ...)`` with their site's climate in the hour before.
+
+    Only the 59 whole minutes inside that hour count, so no reading taken
+    after the check does.  Readings are averaged per minute first: a check
+    meets as many rows at a busy site as at any other.  Features of a metric
+    without readings are 0.
+    """
+    minute = F.expr("interval 1 minute")
+    last = F.date_trunc("minute", "checked_at") - minute
+    usable = readings.where(F.col("event_ts").isNotNull() & is_possible())
+    hour = checks.select("release_id", "site_id", F.explode(F.sequence(last - minute * 58, last, minute)).alias("minute_start"))
+    measures = []
+    for m in ("temperature", "humidity"):
+        summary = (F.avg(m), F.min(m), F.max(m), F.stddev_pop(m), F.count(m).cast("double"))
+        measures += [F.coalesce(v, F.lit(0.0)) for v in summary]
+    found = hour.join(minute_climate(usable), ["site_id", "minute_start"], "left").groupBy("release_id").agg(
+        *[v.alias(name) for v, name in zip(measures, HOUR_FEATURES, strict=True)]
+    )
+    return checks.join(found, "release_id")
+
+
+def with_earlier_share(rows: DataFrame, time: str, key: str, part: int, whole: int) -> DataFrame:
+    """``rows`` with ``earlier``: whether a row is among the first ``part`` of ``whole`` by time, then key (rounded down).
+
+    Rows are counted per minute, and only those of the minute where the share
+    ends are put in order.
+    """
+    minute, micros = floor_time(F.col(time), 60), F.unix_micros(time)
+    so_far = Window.orderBy("minute")
+    counts = rows.groupBy(minute.alias("minute")).agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(so_far))
+    wanted = rows.count() * part // whole
+    end = counts.where((F.col("upto") >= wanted) & (F.col("upto") - F.col("n") < wanted)).first()
+    if end is None:
+        return rows.withColumn("earlier", F.lit(False))
+    place = F.row_number().over(Window.orderBy("at", key))
+    inside = rows.where(minute == F.lit(end["minute"])).select(micros.alias("at"), key).withColumn("place", place)
+    at, last_key, _ = inside.where(F.col("place") == wanted - end["upto"] + end["n"]).first()
+    return rows.withColumn("earlier", (micros < at) | ((micros == at) & (F.col(key) <= last_key)))
+
+
+def spoilage_holdout(checks: DataFrame, readings: DataFrame, sites: DataFrame, part: int = 7, whole: int = 10, seed: int = 5) -> DataFrame:
+    """Spoilage probabilities of later release checks from a model of earlier ones.
+
+    The first ``part`` of ``whole`` decided checks, by time, train a random
+    forest on the site's registry row and its climate in the hour before; the
+    others are returned with ``spoiled_probability``.  When the earlier checks
+    have fewer than two outcomes, it is their share of spoiled goods, or one
+    half without any.
+    """
+    decided = checks.where("spoiled is not null").select("release_id", "site_id", "checked_at", "spoiled")
+    registry = sites.select("site_id", "goods_class", F.coalesce("band_profile", F.lit("standard")).alias("profile"))
+    rows = climate_before(with_earlier_share(decided, "checked_at", "release_id", part, whole), readings)
+    rows = materialize(rows.join(registry, "site_id", "left").fillna("unknown", ["goods_class", "profile"]))
+    # A fixed order makes the forest's random choices repeatable.
+    train = rows.where("earlier").withColumn("label", F.col("spoiled").cast("double"))
+    train = materialize(train.repartition(32, "release_id").sortWithinPartitions("release_id"))
+    held_out = rows.where("not earlier")
+    outcomes = train.agg(F.avg("label"), F.count_distinct("label")).first()
+    if outcomes[1] < 2:
+        scored = held_out.withColumn("spoiled_probability", F.lit(0.5 if outcomes[0] is None else outcomes[0]))
+    else:
+        stages = [
+            StringIndexer(inputCols=["goods_class", "profile"], outputCols=["goods", "bands"], handleInvalid="keep", stringOrderType="alphabetAsc"),
+            VectorAssembler(inputCols=[*HOUR_FEATURES, "goods", "bands"], outputCol="features"),
+            RandomForestClassifier(numTrees=60, maxDepth=7, seed=seed),
+        ]
+        scored = Pipeline(stages=stages).fit(train).transform(held_out)
+        scored = scored.withColumn("spoiled_probability", vector_to_array("probability")[1])
+    return scored.select("release_id", "site_id", "checked_at", "spoiled", "spoiled_probability")
+
+
+def holdout_quality(scored: DataFrame) -> DataFrame:
+    """One row: held-out ``checks``, ``ordered_pairs`` and ``accuracy``.
+
+    ``ordered_pairs`` is the share of pairs of a spoiled and an unspoiled check
+    in which the spoiled one has the higher probability, equal ones counting
+    half; this is the area under the ROC curve, which Spark sums up in one sorted pass.
+    """
+    scored = scored.withColumn("label", F.col("spoiled").cast("double"))
+    area = BinaryClassificationEvaluator(rawPredictionCol="spoiled_probability", numBins=0).evaluate(scored)
+    right = (F.col("spoiled_probability") >= 0.5) == F.col("spoiled")
+    return scored.agg(F.count("*").alias("checks"), F.lit(area).alias("ordered_pairs"), F.avg(right.cast("double")).alias("accuracy"))
