@@ -60,9 +60,13 @@ def write_status_table(statuses: DataFrame, path: str, start: datetime | None =
             ts <= F.lit(last) if end is None else ts < F.lit(end)
         )
         # The days to be rewritten keep their other windows; they are read before the write replaces them.
-        days = [r[0] for r in statuses.select(_day(ts)).distinct().collect()]
-        old = spark.read.parquet(path).where(F.col("day").isin(days) & ~inside).select(*STATUS_COLUMNS)
+        table = spark.read.parquet(path)
+        days = {r[0] for r in statuses.select(_day(ts)).union(table.where(inside).select("day")).distinct().collect()}
+        old = table.where(F.col("day").isin(days) & ~inside).select(*STATUS_COLUMNS)
         statuses = statuses.select(*STATUS_COLUMNS).unionByName(materialize(old))
+        # Days that keep no window at all are replaced by empty ones.
+        for day in days - {r[0] for r in statuses.select(_day(ts)).distinct().collect()}:
+            statuses.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
     (
         statuses.withColumn("day", _day(ts))
         .repartitionByRange("day", "site_id", "window_start")

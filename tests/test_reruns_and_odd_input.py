@@ -61,6 +61,15 @@ def test_backfill_replaces_its_span_only(spark, scratch_dir):
     assert found == ["0"] * 24 + ["23"] * 6 + ["30"] * 4 + ["23"] * 9
 
 
+def test_backfill_clears_days_of_its_span_without_new_windows(spark, scratch_dir):
+    path = f"{scratch_dir}/status"
+    backfill.write_status_table(_statuses(spark, 0, 72), path)
+    span = dt.datetime(2025, 6, 2, 12), dt.datetime(2025, 6, 4)
+    backfill.write_status_table(_statuses(spark, 13, 3), path, *span)
+    found = [r[0] for r in spark.read.parquet(path).orderBy("window_start").select("status").collect()]
+    assert found == ["0"] * 12 + ["13"] * 3 + ["0"] * 24
+
+
 def test_a_merge_that_breaks_off_leaves_the_table(spark, scratch_dir, monkeypatch):
     table = f"{scratch_dir}/merged"
     status_table.merge_statuses(spark, table, _statuses(spark, 0, 5))
