@@ -9,12 +9,10 @@ about equal size, so a source of any size is summed up and ordered bin by bin.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hygrotherm.session import materialize
 from hygrotherm.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -32,6 +30,11 @@ def sampling_keys(quality: Column, *identity: Column, seed: int = 0) -> tuple[Co
     return key, F.floor((1 - F.exp(-key)) * BINS)
 
 
+def word_count(text: Column) -> Column:
+    """The number of words between white space; none in a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+
+
 def word_budgets(sizes: DataFrame, weights: DataFrame, volume: float, most: float) -> DataFrame:
     """``sizes(source, source_size)`` with ``target``, from ``weights(source, weight)``.
 
@@ -64,18 +67,19 @@ def word_budgets(sizes: DataFrame, weights: DataFrame, volume: float, most: floa
 def mix_sources(
     docs: DataFrame, weights: DataFrame, quality: Column | None = None, volume: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """``docs(doc_id, source, text, ...)`` with size, source_size, target and taken.
+    """``docs(doc_id, source, size, ...)`` with source_size, target and taken.
 
+    ``size`` counts the document's words (see :func:`word_count`) and
     ``weights(source, weight)`` names each source once.  ``taken`` counts the
     document's words in the mix, over all its repeats: whole epochs, then the
     document where the budget ends gives only its first words, so each source
     meets its target to one word.  ``quality`` is positive; rows where it is null count as 1.
-    A null source is a source, a null text has no words, and of equal rows
-    each has its own place in the mix.  Sources without weight give nothing.
+    A null source is a source, and of equal rows each has its own place in the
+    mix.  Sources without weight give nothing.
     """
-    own = ["size", "source_size", "target", "taken"]
-    docs = docs.select(*[c for c in docs.columns if c.lower() not in own], F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-                       F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)).alias("_quality"))
+    found = ["source_size", "target", "taken"]
+    kept = [c for c in docs.columns if c.lower() not in found]
+    docs = docs.select(*kept, F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)).alias("_quality"))
     key, part = sampling_keys(F.col("_quality"), F.col("doc_id"), F.col("size"), seed=seed)
     docs = docs.withColumn("_key", key).withColumn("_bin", part)
     bins = docs.groupBy("source", "_bin").agg(F.sum("size").alias("words"))
@@ -94,7 +98,7 @@ def mix_sources(
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("bigint")
     sampled = F.greatest(F.lit(0), F.least(F.col("size"), rest - first))
     taken = F.coalesce(epochs * F.col("size") + sampled, F.lit(0)).cast("bigint")
-    return placed.withColumn("taken", taken).select(*[c for c in docs.columns if not c.startswith("_")], *own[1:])
+    return placed.withColumn("taken", taken).select(*kept, *found)
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
@@ -123,7 +127,8 @@ def mixing_report(spark: SparkSession, folder: str) -> DataFrame:
     poor ones half as readily.  One row per document: doc_id, size (its words),
     source_size, target (its source's words in the mix) and taken (its own).
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    docs = materialize(docs)  # the texts are read once
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.avg("quality").alias("good"))
     weights = repeating_weights(docs.select("source"))
     mixed = mix_sources(docs.join(labels, "doc_id", "left"), weights, F.pow(2.0, 2 * F.col("good") - 1))

@@ -64,8 +64,8 @@ def test_report(spark, scratch_dir, n):
 
 
 def test_epochs_come_first_and_quality_counts(spark):
-    rows = [(i, "s" if i % 4 else "t", "two words", 1, "x") for i in range(8000)]
-    docs = spark.createDataFrame(rows, DOCS)
+    rows = [(i, "s" if i % 4 else "t", 2, "x") for i in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, target string")
     weights = spark.createDataFrame([("s", 1.0), ("t", 1.0), ("unseen", 5.0)], "source string, weight double")
     good = F.when(F.col("doc_id") % 3 == 0, 4.0)
     found = mixing.mix_sources(docs, weights, good, volume=0.8).collect()
