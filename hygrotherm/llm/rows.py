@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hygrotherm.session import materialize
+
 
 def map_texts(
     texts: DataFrame, prepare: Callable[[], Callable[[list[str]], dict[str, list]]], columns: str
@@ -40,3 +42,26 @@ def map_texts(
             )
 
     return rows.mapInArrow(run, schema)
+
+
+def ids_are_unique(rows: DataFrame, name: str) -> bool:
+    """Whether column ``name`` is filled in every row and never repeats."""
+    return rows.groupBy(name).count().where((F.col("count") > 1) | F.col(name).isNull()).isEmpty()
+
+
+def link_by_row(rows: DataFrame, name: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``link(rows)``, with every row on its own even if ids in column ``name`` repeat or are null.
+
+    ``link`` needs unique ids and returns them with their group's smallest as
+    ``component_id``.  Where ids are not unique it works on stored row
+    numbers; each group then has the smallest id of its rows, null when they have none.
+    """
+    if ids_are_unique(rows, name):
+        return link(rows)
+    numbered = materialize(rows.withColumn("_id", F.col(name)).withColumn(name, F.monotonically_increasing_id()))
+    found = materialize(link(numbered.drop("_id")))
+    named = found.join(numbered.select(name, "_id"), name)
+    smallest = named.groupBy("component_id").agg(F.min("_id").alias("_first"))
+    named = named.join(smallest, "component_id")
+    ids = {name: F.col("_id"), "component_id": F.col("_first")}
+    return named.select(*[ids.get(c, F.col(c)).alias(c) for c in found.columns])

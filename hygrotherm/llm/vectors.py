@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hygrotherm.llm.components import connected_components, spanning_forest
+from hygrotherm.llm.rows import link_by_row
 from hygrotherm.session import materialize
 from hygrotherm.sources.tables import read_table
 
@@ -192,8 +193,14 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``component_id`` is the smallest vec_id that links reach.  Null, empty and
     zero vectors and those with null or non-finite components are linked with
     nothing, and vectors of different lengths never with each other.  Equal
-    vectors are compared as one.  Every row counts, repeated ids included.
+    vectors are compared as one.  Every row is a vector of its own, also when
+    vec_ids repeat or are null.
     """
+    return link_by_row(vectors.select("vec_id", "embedding"), "vec_id", lambda rows: _link_rows(rows, cosine))
+
+
+def _link_rows(vectors: DataFrame, cosine: float) -> DataFrame:
+    """:func:`link_vectors` for unique ids."""
     value = F.col("embedding")
     usable = F.coalesce(
         F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -47,3 +47,11 @@ def test_links(spark, monkeypatch, dimensions, chunk, tile):
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vectors.link_vectors(table).count() == 0
+
+
+def test_repeated_and_null_ids(spark):
+    """Each row is a vector of its own; a group is named after the smallest id it has."""
+    rows = [(2, [1.0, 0.0]), (2, [0.0, 1.0]), (1, [0.0, 2.0]), (3, [1.0, 0.01]), (None, [3.0, 0.0]), (None, [-1.0, 0.0]), (4, None)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = sorted(map(tuple, vectors.link_vectors(table).collect()), key=repr)
+    assert found == sorted([(2, 2, 2), (2, 1, 1), (1, 1, 1), (3, 2, 2), (None, 2, 2), (None, 0, None), (4, 0, 4)], key=repr)
