@@ -134,11 +134,14 @@ def with_blob_id(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text", text).withColumn("blob_id", F.sha2("text", 256))
 
 
-def findings_by_path(paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+def findings_by_path(
+    paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRule, ...] = RULES, spread: list[str] | None = None
+) -> DataFrame:
     """``paths(..., blob_id)`` with ``findings``: what the current rule versions found in the blob.
 
     One blob may stand under very many paths, so paths are spread over
-    ``SALTS`` keys per blob.  Only blobs with findings are copied to each key.
+    ``SALTS`` keys per blob, by a hash of the columns ``spread`` (all by default).
+    Only blobs with findings are copied to each key.
     """
     keys = [r.key for r in rules]
     current = (
@@ -148,10 +151,11 @@ def findings_by_path(paths: DataFrame, ledger: DataFrame, rules: tuple[SecretRul
         )
         .where(F.size("findings") > 0)
         .groupBy("blob_id")
-        .agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
+        # Runs that scan at the same time can both add a blob; its findings count once.
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("findings")))).alias("findings"))
     )
     salted = current.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salt = F.pmod(F.xxhash64(*[c for c in paths.columns if c != "blob_id"]), F.lit(SALTS)).cast("int")
+    salt = F.pmod(F.xxhash64(*(spread or [c for c in paths.columns if c != "blob_id"])), F.lit(SALTS)).cast("int")
     return paths.withColumn("salt", salt).join(salted, ["blob_id", "salt"], "left").drop("salt")
 
 
@@ -214,8 +218,11 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", ledger_path: str | N
     versions = with_blob_id(docs.select("text"))
     ledger = update_ledger(versions, ledger_path)
     # Column names that the documents may have themselves are avoided by nesting the row.
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob_id"))
-    joined = findings_by_path(rows, ledger)
+    blob_id = F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob_id")
+    # Spark does not hash maps.
+    simple = [f"row.{f.name}" for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    rows = docs.select(F.struct("*").alias("row"), blob_id)
+    joined = findings_by_path(rows, ledger, spread=simple)
     text = F.col("row.text")
 
     def step(seen: Column, x: Column) -> Column:

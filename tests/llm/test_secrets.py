@@ -113,3 +113,15 @@ def test_later_runs_scan_only_new_texts(spark, scratch_dir):
     masked = secrets.redact_secrets(documents(spark, TEXTS[3:6]), ledger_path=path).orderBy("doc_id").collect()
     assert "hunter22" not in masked[0]["text"]
     assert spark.read.parquet(path).count() == 5
+
+
+def test_blobs_that_a_ledger_holds_twice_count_once(spark, scratch_dir):
+    """Two runs at the same time can both add a text; the password is made up."""
+    table = spark.createDataFrame([(1, "password=hunter2222", {"a": 1})], "doc_id bigint, text string, tags map<string,int>")
+    path = f"{scratch_dir}/ledger"
+    once = secrets.scan_texts(table, path).collect()
+    spark.read.parquet(path).write.parquet(f"{scratch_dir}/copy")
+    spark.read.parquet(f"{scratch_dir}/copy").write.mode("append").parquet(path)
+    assert secrets.scan_texts(table, path).collect() == once and len(once[0]["findings"]) == 1
+    masked = secrets.redact_secrets(table, ledger_path=path).collect()
+    assert masked == [(1, "[SECRET]", {"a": 1})]
