@@ -55,6 +55,7 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile"),
     "iban": ("iban", "bank", "account", "konto"),
 }
+CONTEXT_WORDS = {kind: re.compile(rf"\b(?:{'|'.join(map(re.escape, words))})\b", re.IGNORECASE) for kind, words in CONTEXT.items()}
 # Confidence without context: how often the confirmed pattern alone is right.
 CONFIDENCE = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9}
 NEARBY = 40
@@ -130,9 +131,13 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
 def span_score(text: str, span: tuple[int, int, str]) -> float:
     """How sure a span is personal data: its kind's confidence, halfway to 1 with a context word nearby."""
     start, end, kind = span
-    around = (text[max(0, start - NEARBY) : start] + " " + text[end : end + NEARBY]).lower()
-    sure = CONFIDENCE[kind]
-    return (1 + sure) / 2 if any(w in around for w in CONTEXT[kind]) else sure
+    words, sure = CONTEXT_WORDS[kind], CONFIDENCE[kind]
+    after = min(end + NEARBY + 1, len(text))
+    # A word that the end of the search cuts is no whole word.
+    near = words.search(text, max(0, start - NEARBY), start) or any(
+        m.end() < after or after == len(text) for m in words.finditer(text, end, after)
+    )
+    return (1 + sure) / 2 if near else sure
 
 
 def find_personal_data(texts: DataFrame) -> DataFrame:

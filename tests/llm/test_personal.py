@@ -92,3 +92,12 @@ def test_report(spark, scratch_dir):
 def test_empty_table(spark, scratch_dir):
     save(documents(spark, []), scratch_dir, "documents")
     assert personal.personal_data_report(spark, scratch_dir).count() == 0
+
+
+@pytest.mark.parametrize(("text", "score"), [
+    ("server 10.1.2.3", 0.8), ("10.1.2.3 is the IP", 0.8), ("recipe shipped 10.1.2.3 ships", 0.6),
+    ("10.1.2.3" + " " * 38 + "ipad", 0.6), ("10.1.2.3" + " " * 38 + "ip", 0.8), ("10.1.2.3" + " " * 38 + "ip ad", 0.8),
+])
+def test_context_words_are_whole_words(text, score):
+    (span,) = personal.find_spans(text)
+    assert personal.span_score(text, span) == pytest.approx(score)
