@@ -43,6 +43,33 @@ RULES = (
     UrlRule("net", "/fr/", "block"),
 )
 
+# Made-up site names that are typical of pages to block, and of ordinary ones.
+BLOCKED_NAMES = """
+    casino-bonus lucky-casino online-slots poker-jackpot bet-and-win sports-betting cheap-pills discount-pharmacy
+    weight-loss-pills miracle-diet payday-loans fast-cash-loans free-prizes win-a-phone adult-cams hot-singles
+    ads-server click-track popup-ads track-pixel banner-ads replica-watches fake-bags crack-keygen free-warez
+    torrent-movies
+""".split()
+ORDINARY_NAMES = """
+    city-library garden-notes science-museum river-history cooking-school mountain-weather open-data math-lessons
+    music-archive local-news health-service bird-watching travel-diary film-reviews language-course chess-club
+    university-press public-radio software-manual book-shop art-gallery train-times farm-market poetry-corner
+    school-project old-maps
+""".split()
+
+
+def labelled_addresses(spark: SparkSession) -> DataFrame:
+    """A small table (url, blocked) to train on: each name under several hosts and paths.
+
+    Ordinary names have more of them, so an address that looks like neither kind is allowed.
+    """
+    places = ("https://{}.example.com/en/12", "http://www.{}.example.org/", "https://blog.{}.example.net/de/7.html",
+              "https://m.{}.example.org/fr/345", "http://{}.example.net/es/68")
+    more = ("http://{}.org/x", "https://{}.info/", "http://{}.net/a/1", "https://a.{}.com/y", "http://{}.edu/b")
+    rows = [(p.format(n), True) for n in BLOCKED_NAMES for p in places]
+    rows += [(p.format(n), False) for n in ORDINARY_NAMES for p in places + more]
+    return spark.createDataFrame(rows, "url string, blocked boolean")
+
 
 def url_host(url: Column) -> Column:
     """What stands after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z in lower case."""
@@ -112,17 +139,15 @@ def judge_urls(
 
     The longest fitting rule decides; addresses without one are blocked when
     the classifier gives ``block_score`` 0.5 or more.  ``labelled(url,
-    blocked)`` trains it; by default the rules label the addresses that they
-    fit, so the classifier carries their judgement over to other hosts.  With
-    no labelled address at all, addresses without a rule are allowed.  Null
-    and malformed addresses have an empty host and path.
+    blocked)`` trains it, by default :func:`labelled_addresses`, so a verdict
+    does not depend on the other rows of ``urls``.  With no labelled address
+    at all, addresses without a rule are allowed.  Null and malformed
+    addresses have an empty host and path; repeated rows have equal verdicts.
     """
     rows = urls.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rows = rows.withColumn("match", match_rule(F.col("host"), F.col("path"), rules))
-    if labelled is None:
-        labels = rows.where("match is not null").select("host", "path", (F.col("match.verdict") == "block").alias("blocked"))
-    else:
-        labels = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "blocked")
+    labelled = labelled_addresses(urls.sparkSession) if labelled is None else labelled
+    labels = labelled.select(url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "blocked")
     model = train_url_model(labels, max_training_rows, sizes=sizes)
     if model is None:
         scored = rows.withColumn("block_score", F.lit(0.0))
