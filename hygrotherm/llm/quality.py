@@ -79,11 +79,11 @@ def train_classifier(rated: DataFrame, labels: DataFrame, max_labelled: int = 50
     return model.coefficients.toArray().tolist(), model.intercept
 
 
-def shrink_groups(groups: DataFrame, parent: Column) -> Column:
-    """Posterior mean of each group of ``groups(n, total, ...)``, drawn towards ``parent``.
+def prior_strength(groups: DataFrame, parent: Column) -> float:
+    """How many texts the prior of the groups ``groups(n, total, ...)`` counts as.
 
-    The prior counts as so many texts as make the spread of the groups'
-    averages, less the chance part of it, come out right.
+    As many as make the spread of the groups' averages, less the chance part
+    of it, come out right.
     """
     mean = F.col("total") / F.col("n")
     chance = parent * (1 - parent) / F.col("n")
@@ -91,15 +91,19 @@ def shrink_groups(groups: DataFrame, parent: Column) -> Column:
         F.avg((mean - parent) ** 2), F.avg(chance), F.avg(parent * (1 - parent))
     ).first() or (0, 0, 0)
     between = max((spread or 0.0) - (noise or 0.0), 1e-6)
-    strength = min(max((level or 0.0) / between - 1, 1.0), 1e6)
-    return (F.col("total") + strength * parent) / (F.col("n") + strength)
+    return min(max((level or 0.0) / between - 1, 1.0), 1e6)
+
+
+def posterior(total: Column, n: Column, strength: float, parent: Column) -> Column:
+    """Mean of a group with ``n`` texts, drawn towards its parent's."""
+    return (total + strength * parent) / (n + strength)
 
 
 def rate_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """``texts(doc_id, host, path, text)`` as (doc_id, evidence, host_quality, path_quality, score).
 
     ``evidence`` is the classifier's probability that the text is good,
-    ``score`` the same with its origin taken into account.  Null hosts and
+    ``score`` the same with the other texts of its origin taken into account.  Null hosts and
     paths are groups of their own; null and empty texts are judged like any
     other; every row counts.
     """
@@ -115,12 +119,19 @@ def rate_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     paths = materialize(judged.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total")))
     everywhere = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    hosts = hosts.select("host", shrink_groups(hosts, F.lit(everywhere)).alias("host_quality"))
-    paths = paths.join(hosts, "host")
-    paths = paths.select("host", "path", "host_quality", shrink_groups(paths, F.col("host_quality")).alias("path_quality"))
+    host_strength = prior_strength(hosts, F.lit(everywhere))
+    host_quality = posterior(F.col("total"), F.col("n"), host_strength, F.lit(everywhere))
+    hosts = hosts.select("host", F.col("n").alias("host_n"), F.col("total").alias("host_total"), host_quality.alias("host_quality"))
     # Written out, so that the texts of a very large host can be split over tasks in the join.
-    placed = judged.join(materialize(paths), ["host", "path"])
-    odds = log_odds(F.col("evidence")) + log_odds(F.col("path_quality")) - log_odds(F.lit(everywhere))
+    paths = materialize(paths.join(hosts, "host"))
+    path_strength = prior_strength(paths, F.col("host_quality"))
+    path_quality = posterior(F.col("total"), F.col("n"), path_strength, F.col("host_quality"))
+    placed = judged.join(paths.withColumn("path_quality", path_quality), ["host", "path"])
+    # What a text's origin says about it comes from the other texts there.
+    own = F.col("evidence")
+    host_prior = posterior(F.col("host_total") - own, F.col("host_n") - 1, host_strength, F.lit(everywhere))
+    prior = posterior(F.col("total") - own, F.col("n") - 1, path_strength, host_prior)
+    odds = log_odds(own) + log_odds(prior) - log_odds(F.lit(everywhere))
     return placed.select("doc_id", "evidence", "host_quality", "path_quality", (1 / (1 + F.exp(-odds))).alias("score"))
 
 
