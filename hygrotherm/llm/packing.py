@@ -11,10 +11,13 @@ pieces within each length and looks up each one's place.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ CAPACITY = 2048
 SIZES = 512  # groups that large lengths are rounded into
 SMALL = 8  # pieces below capacity / SMALL fill gaps
 SHARDS = 64  # parts that pieces of one length are ranked in
+LONG_SPACE = 50_000  # characters of white space in a row
 
 # How byte-level vocabularies split text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,7 +45,7 @@ def byte_level_encoding(tokenizer_json: str):
     Such files write each byte as a printable character: printable Latin-1
     bytes stand for themselves, the others for the characters from U+0100 on.
     Ids follow the order of merges, which makes them the ranks the encoder
-    needs.  Special tokens are left out, so their names are ordinary text.
+    needs.  Names of added tokens are ordinary text to it; see :func:`text_encoder`.
     """
     import tiktoken
 
@@ -54,6 +58,27 @@ def byte_level_encoding(tokenizer_json: str):
     return tiktoken.Encoding("byte_level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
+def text_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """A function from texts to the ids that the tokenizer library gives, without special tokens around them.
+
+    The fast encoder does most texts.  Those that name an added token, and
+    those with white space too long for its pattern, go to the library itself.
+    """
+    from tokenizers import Tokenizer
+
+    encoding = byte_level_encoding(tokenizer_json)
+    library = functools.cache(lambda: Tokenizer.from_str(tokenizer_json))
+    added = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
+    long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def encode(text: str) -> list[int]:
+        if any(name in text for name in added) or len(text) >= LONG_SPACE and long_space.search(text):
+            return library().encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
+
+    return encode
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """``docs(doc_id, text)`` as pieces (doc_id, piece, start, length, ids).
 
@@ -66,10 +91,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACI
         sent = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def prepare():
-        encoding = byte_level_encoding(sent.value)
+        encode = text_encoder(sent.value)
 
         def pieces(text: str) -> list[dict]:
-            ids = np.array([*encoding.encode_ordinary(text), end_id], dtype=np.int32)
+            ids = np.array([*encode(text), end_id], dtype=np.int32)
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
             return [{"start": a, "length": b - a, "ids": ids[a:b]} for a, b in zip(cuts, cuts[1:], strict=False)]
 

@@ -53,16 +53,16 @@ def test_same_ids_as_the_tokenizer_library():
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(TOKENIZER)
-    plain.encode_special_tokens = True
     with open(TOKENIZER, encoding="utf-8") as f:
-        fast = packing.byte_level_encoding(f.read())
+        encode = packing.text_encoder(f.read())
     pick = random.Random(1)
     texts = ["".join(chr(pick.choice([32, 10, 39, pick.randrange(127), pick.randrange(0xD800)])) for _ in range(30)) for _ in range(2000)]
-    texts += ["", "<|endoftext|>", "  a \n\n b's", "\x00\x85"]
-    assert [fast.encode_ordinary(t) for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    texts += ["", "<|endoftext|>", "a <|endoftext|><|endoftext|> b <|endof", "  a \n\n b's", "\x00\x85"]
+    texts += [" " * n + end for n in (49_999, 50_000, 2_000_000) for end in ("", "a")] + ["b" + "\n" * 1_000_000]
+    assert [encode(t) for t in texts] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", "word " * 9000, "a", "a", *["some words " * i for i in range(1, 400)]]])
+@pytest.mark.parametrize("texts", [[], [None, "", "word " * 9000, "a", "a<|endoftext|>b", " " * 2_000_000, *["some words " * i for i in range(1, 400)]]])
 def test_report(spark, scratch_dir, texts):
     from tokenizers import Tokenizer
 
