@@ -237,31 +237,27 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         table[length, part] = n
     runs, made = plan_sequences(table.sum(axis=1), capacity)
     before = np.cumsum(table, axis=1) - table
-    runs.sort()
-    # A piece's run is the last one that starts at or before (length, rank).
-    keys = np.array([(r[0] << 44) + r[1] for r in runs], dtype=np.int64)
-    places = np.array([(r[3] - r[1], r[4]) for r in runs], dtype=np.int64).reshape(-1, 2)
-    sent = pieces.sparkSession.sparkContext.broadcast((before, keys, places))
+    # One row per length: ranks before each shard, and the runs in order of their first ranks.
+    by_length: dict[int, list[tuple]] = {}
+    for length, first, _, sequence, offset in sorted(runs):
+        by_length.setdefault(length, []).append((first, sequence, offset))
+    places = pieces.sparkSession.createDataFrame(
+        [(length, before[length].tolist(), found) for length, found in by_length.items()],
+        "length bigint, before array<bigint>, runs array<struct<first: bigint, sequence: bigint, offset: bigint>>",
+    )
     order = Window.partitionBy("length", "shard").orderBy("doc_id", "piece")
-    ranked = rest.withColumn("rank", F.row_number().over(order).cast("bigint") - 1)
-    columns = pieces.columns
-    schema = pieces.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
-
-    def place(batches):
-        before, keys, places = sent.value
-        for batch in batches:
-            length, part, rank = (batch.column(c).to_numpy() for c in ("length", "shard", "rank"))
-            rank = rank + before[length, part]
-            at = places[np.searchsorted(keys, (length.astype(np.int64) << 44) + rank, side="right") - 1]
-            yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in columns], pa.array(at[:, 0] + rank), pa.array(at[:, 1])],
-                names=[*columns, "sequence_id", "offset"],
-            )
-
+    ranked = rest.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(places), "length")
+    ranked = ranked.withColumn("rank", F.col("place") + F.element_at("before", F.col("shard") + 1))
+    ranked = ranked.withColumn("run", F.element_at(F.filter("runs", lambda r: r["first"] <= F.col("rank")), -1))
+    placed = ranked.select(
+        *pieces.columns,
+        (F.col("run.sequence") + F.col("rank") - F.col("run.first")).alias("sequence_id"),
+        F.col("run.offset").alias("offset"),
+    )
     own = full.withColumn("sequence_id", F.monotonically_increasing_id() + made).withColumn(
         "offset", F.lit(0).cast("bigint")
     )
-    return ranked.mapInArrow(place, schema).unionByName(own)
+    return placed.unionByName(own)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
