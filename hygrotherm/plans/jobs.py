@@ -102,7 +102,9 @@ def ingest_feeds_to_tables(
     record as :func:`ingest_feeds` does.  Without folders the tables go to new
     ones in the shared checkpoint folder.
     """
-    v = rd.validated_readings(read_feeds(spark, base))
+    checked = rd.validated_readings(read_feeds(spark, base))
+    # Payloads are decoded once; only those of quarantined records are kept.
+    v = materialize(checked.withColumn("payload", F.when(~F.col("valid"), F.col("payload"))))
     (
         v.where("valid").select(*rd.READING_COLUMNS).withColumn("event_date", utc_date(F.col("event_ts")))
         .write.mode("overwrite").partitionBy("metric", "event_date")
@@ -114,7 +116,7 @@ def ingest_feeds_to_tables(
                 F.col("payload").alias("value"), "reason")
         .write.mode("overwrite").partitionBy("metric").parquet(quarantine_folder or scratch_path(spark, "quarantine"))
     )
-    return ingest_feeds(spark, base)
+    return v.select(*rd.READING_COLUMNS, "valid", "reason")
 
 
 def payload_validation(spark: SparkSession, base: str) -> DataFrame:
@@ -260,7 +262,7 @@ def status_table_merge(spark: SparkSession, base: str, table: str | None = None)
     mid = r.agg(F.timestamp_micros(((F.unix_micros(F.min("broker_ts")) + F.unix_micros(F.max("broker_ts"))) / 2).cast("long")).alias("m"))
     first_span = r.join(mid, r["broker_ts"] <= mid["m"], "left_semi")
     second_span = r.join(mid, r["broker_ts"] > mid["m"], "left_semi")
-    status_table.merge_statuses(spark, table, backfill.site_window_status(first_span))
+    status_table.merge_statuses(spark, table, materialize(backfill.site_window_status(first_span)))
     touched = materialize(windows.sliding_windows(second_span).select("site_id", "window_start").distinct())
     # Only readings inside the touched windows' time range can change them:
     # the range (one row) becomes a plain filter that storage can prune by.
@@ -271,7 +273,7 @@ def status_table_merge(spark: SparkSession, base: str, table: str | None = None)
     nearby = r.where((F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi) + size))
     refreshed = backfill.site_window_status(nearby)
     cond = refreshed["site_id"].eqNullSafe(touched["site_id"]) & (refreshed["window_start"] == touched["window_start"])
-    return status_table.merge_statuses(spark, table, refreshed.join(touched, cond, "left_semi"))
+    return status_table.merge_statuses(spark, table, materialize(refreshed.join(touched, cond, "left_semi")))
 
 
 # Sources and sinks -------------------------------------------------------

@@ -78,6 +78,7 @@ def spoilage_risk_model(conditions: DataFrame, sites: DataFrame, seed: int = 11)
     data = data.withColumn("label", F.col("spoiled").cast("double"))
     for c in CHECK_FEATURES:
         data = data.withColumn(c, F.col(c).cast("double"))
+    data = materialize(data)  # every fitting pass reads it
     stages = [
         StringIndexer(inputCol="goods_class", outputCol="goods_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["goods_idx"], outputCols=["goods_vec"]),

@@ -216,3 +216,16 @@ def test_alert_totals(spark, scale):
         for k, w in groups.items()
     ]
     check(jobs.alert_totals(spark, base), expected)
+
+
+def test_ingest_writes_both_tables_and_returns_every_record(spark, scratch_dir):
+    base = data_dir("odd")
+    folders = f"{scratch_dir}/readings", f"{scratch_dir}/quarantine"
+    rows = jobs.ingest_feeds_to_tables(spark, base, *folders)
+    assert not rows_equal([tuple(r) for r in rows.collect()], [tuple(r) for r in jobs.ingest_feeds(spark, base).collect()])
+    valid, rejected = (spark.read.parquet(f) for f in folders)
+    assert (valid.count(), rejected.count()) == (rows.where("valid").count(), rows.where("not valid").count())
+    feeds = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["value"] for m in ("temperature", "humidity") for r in brute.load_feed(base, m)}
+    for r in rejected.collect():
+        value = feeds[r["topic"], r["kafka_partition"], r["kafka_offset"]]
+        assert (r["value"] and bytes(r["value"])) == (value and bytes(value))
