@@ -112,6 +112,28 @@ def decode_payload(text: Column, metric: Column) -> dict[str, Column]:
     }
 
 
+def top_level_fields(text: Column) -> Column:
+    """The fields of a JSON object as distinct (field, json_type) structs, in no fixed order.
+
+    Types are string, number (a bare NaN included), boolean, object, array and
+    null.  A name that repeats in one object comes once per type.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,variant>", {"allowSingleQuotes": "false"}))
+
+    def described(entry: Column) -> Column:
+        name = F.schema_of_variant(entry["value"])
+        json_type = (
+            F.when(entry["value"].isNull() | (name == "VOID"), "null")
+            .when(name.startswith("OBJECT"), "object")
+            .when(name.startswith("ARRAY"), "array")
+            .when(name.isin("STRING", "BOOLEAN"), F.lower(name))
+            .otherwise("number")
+        )
+        return F.struct(entry["key"].alias("field"), json_type.alias("json_type"))
+
+    return F.array_distinct(F.transform(entries, described))
+
+
 def utc_iso_text(ts: Column) -> Column:
     """``ts`` in UTC as ``yyyy-MM-ddTHH:mm:ss.ffffff``, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

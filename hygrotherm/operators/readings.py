@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hygrotherm.functions.payload import decode_payload, payload_text
+from hygrotherm.config import METRICS, SITE_FIELD, TIME_FIELD
+from hygrotherm.functions.payload import decode_payload, payload_text, top_level_fields
 from hygrotherm.functions.timeparse import parse_event_time
 
 DECODED_COLUMNS = ["metric", "kafka_partition", "kafka_offset", "site_raw", "value", "timestamp_text"]
@@ -83,3 +84,34 @@ def validated_readings(feeds: DataFrame) -> DataFrame:
 def ingest_feeds(feeds: DataFrame) -> DataFrame:
     """One typed row per feed record with ``valid`` and ``reason`` (see validated_readings)."""
     return validated_readings(feeds).select(*READING_COLUMNS, "valid", "reason")
+
+
+def payload_fields(feeds: DataFrame) -> DataFrame:
+    """Which fields of which JSON types the payloads of each metric hold, and since when.
+
+    Per metric, field and type: whether the fixed schema expects it, how many
+    records hold it, from how many sites, and their first and last arrival.
+    Names come from the payloads; those that are no JSON object are left out.
+    """
+    objects = decode_fields(feeds).where("is_object")
+    fields = objects.select(
+        "metric", F.col("site_raw").alias("site_id"), "broker_ts", F.explode(top_level_fields(payload_text(F.col("payload"))))
+    )
+    key = ["metric", "col.field", "col.json_type"]
+    # Counted per site first: distinct sites are then plain rows, and every step shrinks before its shuffle.
+    by_site = fields.groupBy(*key, "site_id").agg(
+        F.count(F.lit(1)).alias("records"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen")
+    )
+    found = by_site.groupBy("metric", "field", "json_type").agg(
+        F.sum("records").alias("record_count"),
+        F.count("site_id").alias("site_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+    field, json_type = F.col("field"), F.col("json_type")
+    expected = field.isin(SITE_FIELD, TIME_FIELD) & json_type.isin("string", "null")
+    for m in METRICS:
+        expected = expected | ((F.col("metric") == m.name) & (field == m.value_field) & json_type.isin("number", "null"))
+    return found.select(
+        "metric", "field", "json_type", expected.alias("expected"), "record_count", "site_count", "first_seen", "last_seen"
+    )

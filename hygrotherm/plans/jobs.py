@@ -37,6 +37,7 @@ from hygrotherm.sources import messages, status_table
 from hygrotherm.sources.tables import (
     read_band_profiles,
     read_feeds,
+    read_feeds_with_places,
     read_goods_checks,
     read_sites,
     read_table,
@@ -88,6 +89,11 @@ def normalize_readings(spark: SparkSession, base: str) -> DataFrame:
     return _readings(spark, base)
 
 
+def payload_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Inventory of the fields and types that devices send, with first and last sighting."""
+    return rd.payload_fields(read_feeds(spark, base))
+
+
 def ingest_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Every record as a typed reading with a validity flag and its first failure reason."""
     return rd.ingest_feeds(read_feeds(spark, base))
@@ -415,7 +421,9 @@ def heavy_hitter_sites(spark: SparkSession, base: str) -> DataFrame:
 
 def sampled_readings(spark: SparkSession, base: str) -> DataFrame:
     """A 1 % Bernoulli sample of readings, the same rate in every site and metric."""
-    return stats.sampled_readings(_readings(spark, base))
+    # Records are drawn by their places in the files, before any payload is decoded.
+    records = read_feeds_with_places(spark, base)
+    return rd.normalize_readings(stats.sampled_readings(records, row_key=["metric", "file", "row_index"]))
 
 
 def zscore_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -492,6 +500,11 @@ def cold_chain_compliance(spark: SparkSession, base: str) -> DataFrame:
     return climate.cold_chain_compliance(_curated(spark, base), read_sites(spark, base), read_band_profiles(spark, base))
 
 
+def breach_early_warnings(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes whose trend leads past a critical limit within a quarter of an hour, and whether it came true."""
+    return climate.breach_early_warnings(_curated(spark, base), read_sites(spark, base), read_band_profiles(spark, base))
+
+
 # Studies and reports above single sites -----------------------------------
 
 def watermark_delay_study(spark: SparkSession, base: str) -> DataFrame:

@@ -41,6 +41,18 @@ def read_feeds(spark: SparkSession, base: str, partitions: int | None = None) ->
     return out.repartition(partitions) if partitions else out
 
 
+def read_feeds_with_places(spark: SparkSession, base: str) -> DataFrame:
+    """Both raw feed tables with each row's own place: ``file`` (path inside its table) and ``row_index``."""
+    out = None
+    for metric, table in FEED_TABLES.items():
+        file = F.substring_index("_metadata.file_path", f"{table}.parquet", -1)
+        df = read_table(spark, base, table).select(
+            F.lit(metric).alias("metric"), *FEED_COLUMNS, file.alias("file"), F.col("_metadata.row_index").alias("row_index")
+        )
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
 def read_sites(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "sites")
 

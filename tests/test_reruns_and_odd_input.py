@@ -107,6 +107,22 @@ def test_sample_does_not_depend_on_partitions(spark):
     assert one == many and abs(len(one) - 0.1 * n) < 5 * (0.09 * n) ** 0.5
 
 
+def test_copies_of_a_record_are_drawn_one_by_one(spark):
+    """Every copy is one of many: with decisions that repeat, the number kept would be far off or a multiple."""
+    one = jobs.normalize_readings(spark, data_dir("sf0.001")).limit(1)
+    copies = one.crossJoin(spark.range(20_000).select()).persist()
+    counts = [sampled_readings(copies, 0.01, seed).count() for seed in range(5)]
+    assert copies.count() == 20_000 and all(abs(n - 200) < 5 * 198**0.5 for n in counts) and len(set(counts)) > 1
+
+
+def test_sample_of_a_folder_is_part_of_its_readings(spark):
+    base = data_dir("sf0.01")
+    readings, sample = jobs.normalize_readings(spark, base), jobs.sampled_readings(spark, base)
+    n, kept = readings.count(), sample.count()
+    assert abs(kept - 0.01 * n) < 5 * (0.0099 * n) ** 0.5
+    assert sample.exceptAll(readings).isEmpty() and sample.exceptAll(jobs.sampled_readings(spark, base)).isEmpty()
+
+
 def test_pairing_refuses_a_span_beyond_its_buckets(spark):
     with pytest.raises(ValueError):
         interval_pairing(None, within_s=200.0)
