@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hygrotherm.llm.rows import join_counted
 from hygrotherm.session import materialize
 
 
@@ -51,9 +52,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = materialize(large.distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = materialize(small.unionByName(lowest.withColumnRenamed("low", "b")).distinct())
+        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"), F.count("*").alias("n"))
+        large = join_counted(both, lowest, "a", 2 * state[0]).where("b > a")
+        large = materialize(large.select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        small = join_counted(large, lowest, "a", state[0]).where("b <> low")
+        small = small.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        links = materialize(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())

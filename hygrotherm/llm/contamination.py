@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hygrotherm.llm.rows import FREQUENT_KEYS, join_counted
 from hygrotherm.llm.urls import LOWER, UPPER
 from hygrotherm.session import materialize
 from hygrotherm.sources.tables import read_table
 
 WINDOW = 13
-# A side of at most this many rows is sent to every task; a larger one is joined by a shuffle.
-BROADCAST_ROWS = 200_000
+# A side of at most this many bytes of text is sent to every task; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 64 << 20
 # All ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -29,19 +30,42 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS, -1), "")
 
 
-def _join_side(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast when its row count is small."""
-    table = materialize(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _is_small(table: DataFrame) -> bool:
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    words = texts.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
+    return words.select(F.lower("word").alias("term"), "doc_id", "at")
+
+
+def count_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, n): how often each of ``terms(term)`` occurs in ``texts(doc_id, text)``; absent terms are left out.
+
+    Every task sums its own words before they move, so frequent words weigh no more than rare ones.
+    """
+    postings = _postings(texts)
+    if _is_small(terms):
+        postings = postings.join(F.broadcast(terms), "term")
+        return postings.groupBy("term").agg(F.count("*").alias("n"))
+    return postings.groupBy("term").agg(F.count("*").alias("n")).join(terms, "term", "left_semi")
 
 
 def build_index(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Postings (term, doc_id, at) of ``terms(term)`` in ``texts(doc_id, text)``; ``at`` counts words from 0.
 
-    Terms are looked up in lower case.
+    Terms are looked up in lower case.  When there are too many to send to
+    every task, postings meet them in a shuffle; the words that make up more
+    than a thousandth of all texts stay out of it.
     """
-    words = texts.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
-    return words.select(F.lower("word").alias("term"), "doc_id", "at").join(terms, "term")
+    postings = _postings(texts)
+    if _is_small(terms):
+        return postings.join(F.broadcast(terms), "term")
+    counts = materialize(postings.groupBy("term").agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    wanted = counts.join(terms.withColumn("wanted", F.lit(True)), "term", "left")
+    wanted = wanted.where(F.col("wanted") | (F.col("n") * FREQUENT_KEYS > total))
+    return join_counted(postings, wanted, "term", total).where("wanted").select("term", "doc_id", "at")
 
 
 def phrase_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -67,16 +91,13 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         .select("item_id", "phrase", F.posexplode("words").alias("place", "word"))
         .select("item_id", "phrase", "place", F.lower("word").alias("term"))
     )
-    vocabulary = _join_side(spread.select("term").distinct())
-    frequency = materialize(build_index(texts, vocabulary).groupBy("term").count())
-    terms = F.array_sort(
-        F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "place"))
-    )
-    probes = _join_side(
+    frequency = materialize(count_terms(texts, materialize(spread.select("term").distinct())))
+    terms = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")))
+    probes = materialize(
         spread.join(frequency, "term", "left")
         .groupBy("item_id", "phrase")
         .agg(terms.alias("terms"))
-        .where(F.col("terms")[0]["count"] > 0)
+        .where(F.col("terms")[0]["n"] > 0)
         .select(
             "item_id",
             "phrase",
@@ -87,7 +108,8 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         )
     )
     wanted = probes.select("term").union(probes.select("second.term")).distinct()
-    index = materialize(build_index(texts, _join_side(wanted)))
+    index = materialize(build_index(texts, materialize(wanted)))
+    probes = F.broadcast(probes) if _is_small(probes) else probes
     starts = index.join(probes, "term").select(
         "doc_id",
         "item_id",
@@ -118,7 +140,7 @@ def find_nearby(texts: DataFrame, queries: DataFrame, within: int) -> DataFrame:
     """
     spread = materialize(queries.select("query_id", F.size("terms").alias("n"), F.explode("terms").alias("term")))
     spread = spread.withColumn("term", F.lower("term"))
-    index = build_index(texts, _join_side(spread.select("term").distinct())).join(spread, "term")
+    index = build_index(texts, materialize(spread.select("term").distinct())).join(spread, "term")
     ahead = Window.partitionBy("doc_id", "query_id").orderBy("at").rangeBetween(0, within - 1)
     return (
         index.withColumn("near", F.size(F.collect_set("term").over(ahead)))

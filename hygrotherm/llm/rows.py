@@ -44,6 +44,23 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+# Keys with more than one in this many of a table's rows are frequent: there are never more than this many.
+FREQUENT_KEYS = 1000
+
+
+def join_counted(rows: DataFrame, counted: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` joined on ``key`` with ``counted``, which has one row per key, without gathering a frequent key in one task.
+
+    Column ``n`` of ``counted`` (left out of the result) is the number of
+    rows with the key, and ``total`` at least the number of all rows.  The few
+    frequent keys are sent to the rows; the others meet in a shuffle.
+    """
+    is_frequent = F.col("n") * FREQUENT_KEYS > total
+    frequent = F.broadcast(counted.where(is_frequent).drop("n"))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(counted.where(~is_frequent).drop("n"), key)
+    return rows.join(frequent, key).unionByName(rest)
+
+
 def ids_are_unique(rows: DataFrame, name: str) -> bool:
     """Whether column ``name`` is filled in every row and never repeats."""
     return rows.groupBy(name).count().where((F.col("count") > 1) | F.col(name).isNull()).isEmpty()
