@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,16 @@ def durable_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     If the session names none, the SparkContext's checkpoint directory is
-    used; failing that, a folder under the SQL warehouse.  The chosen folder
-    is also installed as the SparkContext checkpoint directory.
+    used; failing that, a folder under the SQL warehouse, but only in local
+    mode: on a cluster that may be a disk of one machine, so an error says what
+    to set.  The chosen folder is also installed as the SparkContext
+    checkpoint directory.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_hygrotherm_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
