@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hygrotherm.config import DEFAULT_WINDOW, METRICS, STANDARD_BANDS, Bands, WindowSpec
 from hygrotherm.functions import rules
-from hygrotherm.functions.numeric import exact_average
+from hygrotherm.functions.numeric import average_of_sums, exact_sums
 from hygrotherm.operators.conditions import MAX_BROADCAST_PROFILES, band_table
 
 DELAYS_S = (0, 5, 10, 20, 60, 300, 900)
@@ -25,34 +25,55 @@ def watermark_delay_study(
     plus the delay; the truth takes every reading.  One row per delay:
     window_count, missed_windows (no reading counts), changed_windows (another
     status than the truth's) and lost_readings (counting in none of their windows).
-    The readings are aggregated once, for all delays together.
+    Readings are summed once, per window and number of delays they exceed;
+    running totals over these few parts give a window's status under every delay.
     """
     window = F.window("event_ts", spec.size, spec.slide)
     late = F.unix_micros("broker_ts") - F.unix_micros(F.col("w.end"))
+    exceeded = F.lit(0)
+    for delay in delays_s:
+        exceeded = exceeded + F.when(late <= delay * 1_000_000, 0).otherwise(1)
     # The last window that holds a reading is the one it can be latest for.
     is_last = F.unix_micros("event_ts") - F.unix_micros(F.col("w.start")) < spec.slide_s * 1_000_000
-    rows = readings.where("event_ts is not null").withColumn("w", window).withColumns({"late": late, "is_last": is_last})
+    rows = readings.where("event_ts is not null").withColumn("w", window).withColumns({"exceeded": exceeded, "is_last": is_last})
+    sums = []
+    for m in METRICS:
+        of_metric = exact_sums(F.when(F.col("metric") == m.name, F.col("value")))
+        sums += [part.alias(f"{m.name}_{name}") for name, part in zip(("total", "large", "count"), of_metric)]
+    parts = rows.groupBy("site_id", "w", "exceeded").agg(*sums, F.count_if("is_last").alias("last_readings"))
+
+    def status(over):
+        averages = [
+            average_of_sums(*[F.sum(f"{m.name}_{name}").over(over) for name in ("total", "large", "count")]) for m in METRICS
+        ]
+        return rules.status(*averages, bands)
+
+    whole = Window.partitionBy("site_id", "w")
+    by_delay = whole.orderBy("exceeded")
+    so_far = by_delay.rowsBetween(Window.unboundedPreceding, 0)
+    # A part ends the readings that count from its own delay up to that of the next part.
+    parts = parts.select(
+        "exceeded", "last_readings",
+        F.lead("exceeded", 1, len(delays_s)).over(by_delay).alias("until"),
+        F.lag("exceeded").over(by_delay).isNull().alias("is_first"),
+        status(so_far).alias("status"), status(whole).alias("true_status"),
+    )
+    parts = parts.groupBy("exceeded", "until", "is_first", (F.col("status") != F.col("true_status")).alias("is_changed")).agg(
+        F.count("*").alias("windows"), F.sum("last_readings").alias("last_readings")
+    )
 
-    def averages(counts) -> dict:
-        return {m.name: exact_average(F.when(counts & (F.col("metric") == m.name), F.col("value"))) for m in METRICS}
+    def sum_where(condition, column: str):
+        return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
 
-    measures = [v.alias(f"{m}_all") for m, v in averages(F.lit(True)).items()]
+    totals = [sum_where(F.col("is_first"), "windows").alias("windows")]
     for i, delay in enumerate(delays_s):
-        in_time = F.coalesce(F.col("late") <= delay * 1_000_000, F.lit(False))
-        measures += [v.alias(f"{m}_{i}") for m, v in averages(in_time).items()]
-        measures += [F.count_if(in_time).alias(f"n_{i}"), F.count_if(F.col("is_last") & ~in_time).alias(f"lost_{i}")]
-    windows = rows.groupBy("site_id", "w").agg(*measures)
-
-    def status(suffix):
-        return rules.status(*[F.col(f"{m.name}_{suffix}") for m in METRICS], bands)
-
-    totals = [F.count("*").alias("windows")]
-    for i in range(len(delays_s)):
-        missed = F.col(f"n_{i}") == 0
+        # Readings in time for this delay exceed the shorter ones only.
+        shorter = sum(d < delay for d in delays_s)
+        too_late = F.col("exceeded") > shorter
         totals += [
-            F.count_if(missed).alias(f"missed_{i}"),
-            F.count_if(~missed & (status(i) != status("all"))).alias(f"changed_{i}"),
-            F.coalesce(F.sum(f"lost_{i}"), F.lit(0)).alias(f"lost_{i}"),
+            sum_where(F.col("is_first") & too_late, "windows").alias(f"missed_{i}"),
+            sum_where(F.col("is_changed") & ~too_late & (F.col("until") > shorter), "windows").alias(f"changed_{i}"),
+            sum_where(too_late, "last_readings").alias(f"lost_{i}"),
         ]
     rows = [
         F.struct(
@@ -64,7 +85,7 @@ def watermark_delay_study(
         )
         for i, delay in enumerate(delays_s)
     ]
-    return windows.agg(*totals).select(F.inline(F.array(*rows)))
+    return parts.agg(*totals).select(F.inline(F.array(*rows)))
 
 
 def condition_cells(aligned: DataFrame, limits: dict[str, list[float]]) -> DataFrame:
