@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from hygrotherm.operators import curation
 from hygrotherm.plans import jobs
 from tests import brute
 from tests.compare import rows_equal
@@ -229,3 +230,12 @@ def test_ingest_writes_both_tables_and_returns_every_record(spark, scratch_dir):
     for r in rejected.collect():
         value = feeds[r["topic"], r["kafka_partition"], r["kafka_offset"]]
         assert (r["value"] and bytes(r["value"])) == (value and bytes(value))
+
+
+def test_readings_of_a_busy_site_do_not_gather_for_the_site_lookup(spark):
+    readings = spark.range(1000).selectExpr("if(id % 10 = 0, ' wh1', 'WH2') as site_id", "id as value")
+    sites = spark.createDataFrame([("WH1",), ("WH2",)], "site_id string")
+    found = curation.registered_site_ids(readings, sites)
+    assert {tuple(r) for r in found.groupBy("site_id", "registered_id").count().collect()} == {(" wh1", "WH1", 100), ("WH2", "WH2", 900)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
