@@ -1,8 +1,16 @@
 """Physical-plan checks: column pruning at the scan, one shuffle for alignment, no Python in the plan."""
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
+from hygrotherm.functions.numeric import exact_average
+from hygrotherm.operators import sequences, series, windows
+from hygrotherm.operators.readings import normalize_readings
 from hygrotherm.plans import jobs
+from hygrotherm.plans.backfill import site_window_status
+from hygrotherm.sources.tables import read_feed
 from tests.conftest import data_dir
 
 
@@ -32,3 +40,20 @@ def test_no_python_evaluation_in_operator_plans(spark):
                  "late_reading_audit", "hourly_rollup", "ewma_smoothing", "check_conditions_before"]:
         plan = _plan(getattr(jobs, name)(spark, base))
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, name
+
+
+def _logical_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _filters(df):
+    return [line for line in _logical_plan(df).splitlines() if "Filter" in line]
+
+
+def _feed_readings(spark):
+    return normalize_readings(read_feed(spark, data_dir("sf0.001"), "temperature"))
+
+
+def test_window_averages_parse_each_payload_once(spark):
+    plan = _logical_plan(windows.align_metrics(_feed_readings(spark)))
+    assert plan.count("kelembaban_val,DoubleType") == 1
