@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hygrotherm.config import DEFAULT_WINDOW, METRICS, STANDARD_BANDS, Bands, WindowSpec
 from hygrotherm.functions import rules
-from hygrotherm.functions.numeric import average_of_sums, exact_sums
+from hygrotherm.functions.numeric import SUM_PARTS, average_of_sums, exact_sums
 from hygrotherm.operators.conditions import MAX_BROADCAST_PROFILES, band_table
 
 DELAYS_S = (0, 5, 10, 20, 60, 300, 900)
@@ -39,12 +39,12 @@ def watermark_delay_study(
     sums = []
     for m in METRICS:
         of_metric = exact_sums(F.when(F.col("metric") == m.name, F.col("value")))
-        sums += [part.alias(f"{m.name}_{name}") for name, part in zip(("total", "large", "count"), of_metric)]
+        sums += [part.alias(f"{m.name}_{name}") for name, part in zip(SUM_PARTS, of_metric)]
     parts = rows.groupBy("site_id", "w", "exceeded").agg(*sums, F.count_if("is_last").alias("last_readings"))
 
     def status(over):
         averages = [
-            average_of_sums(*[F.sum(f"{m.name}_{name}").over(over) for name in ("total", "large", "count")]) for m in METRICS
+            average_of_sums(*[F.sum(f"{m.name}_{name}").over(over) for name in SUM_PARTS]) for m in METRICS
         ]
         return rules.status(*averages, bands)
 

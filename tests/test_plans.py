@@ -57,3 +57,21 @@ def _feed_readings(spark):
 def test_window_averages_parse_each_payload_once(spark):
     plan = _logical_plan(windows.align_metrics(_feed_readings(spark)))
     assert plan.count("kelembaban_val,DoubleType") == 1
+
+
+def test_status_filter_does_not_compute_averages_again(spark):
+    filters = _filters(series.alert_episodes(site_window_status(_feed_readings(spark))))
+    assert any("temperature_avg" in f for f in filters)
+    assert not any("aggregateexpression" in f for f in filters)
+
+
+@pytest.mark.parametrize("values", [
+    [0.005], [-0.005], [0.0049999], [1.0000005, -1.0], [0.0149995], [999.995, 1000.005], [1000.0, 0.015], [-2.5, -2.51, 1e21],
+    [0.0049995], [21.374999999999996, 21.375], [0.0000005, 0.0099995],
+])
+def test_averages_equal_decimal_arithmetic(spark, values):
+    six, two = Decimal("0.000001"), Decimal("0.01")
+    total = sum(Decimal(repr(v)).quantize(six, ROUND_HALF_UP) for v in values)
+    expected = float((total / len(values)).quantize(two, ROUND_HALF_UP))
+    rows = spark.createDataFrame([(v,) for v in values], "value double")
+    assert rows.agg(exact_average(F.col("value"))).first()[0] == expected
