@@ -76,21 +76,21 @@ def ewma_smoothing(avgs: DataFrame, alpha: float = 0.3, tolerance: float = 1e-18
 
     ewma_1 = x_1 and ewma_n = alpha x_n + (1 - alpha) ewma_(n-1).  A row's
     value depends on an earlier row k steps back only through (1 - alpha)^k,
-    so the recursion is evaluated over a bounded frame of the last K rows,
-    with K chosen so that (1 - alpha)^K is below ``tolerance`` — far below
-    double precision — and the result equals the full recursion.
+    so the last K rows suffice, with K chosen so that (1 - alpha)^K is below
+    ``tolerance`` — far below double precision — and the result equals the
+    full recursion.  The weighted sum over 2k rows is that over the last k
+    plus the faded one k rows earlier, so log2(K) lags cover all K rows.
     """
     depth = max(2, math.ceil(math.log(tolerance) / math.log(1.0 - alpha)) + 1) if alpha < 1 else 1
     a = avgs.where(F.col("avg_value").isNotNull() & F.col("site_id").isNotNull())
-    w = Window.partitionBy("metric", "site_id").orderBy("window_start").rowsBetween(-(depth - 1), 0)
-    hist = F.collect_list("avg_value").over(w)
-    a = a.withColumn("hist", hist)
-    ewma = F.aggregate(
-        F.slice(F.col("hist"), 2, F.greatest(F.size(F.col("hist")) - 1, F.lit(0))),
-        F.col("hist")[0],
-        lambda acc, v: F.lit(alpha) * v + F.lit(1.0 - alpha) * acc,
-    )
-    return a.select("metric", "site_id", "window_start", "avg_value", ewma.alias("ewma"))
+    w = Window.partitionBy("metric", "site_id").orderBy("window_start")
+    first = F.row_number().over(w) == 1
+    a = a.withColumn("ewma", F.when(first, F.col("avg_value")).otherwise(F.col("avg_value") * alpha))
+    covered = 1
+    while covered < depth:
+        a = a.withColumn("ewma", F.col("ewma") + F.lag("ewma", covered, 0.0).over(w) * (1.0 - alpha) ** covered)
+        covered *= 2
+    return a.select("metric", "site_id", "window_start", "avg_value", "ewma")
 
 
 def rate_of_change_alerts(avgs: DataFrame, limits: dict | None = None,
