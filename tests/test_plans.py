@@ -69,6 +69,11 @@ def test_smoothing_holds_no_list_of_earlier_rows(spark):
     assert "collect_list" not in _logical_plan(series.ewma_smoothing(windows.window_average(_feed_readings(spark))))
 
 
+def test_rolling_means_compute_readings_once(spark):
+    plan = _logical_plan(sequences.rolling_minute_average(_feed_readings(spark)))
+    assert plan.count("kelembaban_val,DoubleType") == 1
+
+
 @pytest.mark.parametrize("values", [
     [0.005], [-0.005], [0.0049999], [1.0000005, -1.0], [0.0149995], [999.995, 1000.005], [1000.0, 0.015], [-2.5, -2.51, 1e21],
     [0.0049995], [21.374999999999996, 21.375], [0.0000005, 0.0099995],
