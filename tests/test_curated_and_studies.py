@@ -239,3 +239,18 @@ def test_readings_of_a_busy_site_do_not_gather_for_the_site_lookup(spark):
     assert {tuple(r) for r in found.groupBy("site_id", "registered_id").count().collect()} == {(" wh1", "WH1", 100), ("WH2", "WH2", 900)}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_many_readings_are_curated_in_more_tasks(spark, scratch_dir, monkeypatch):
+    from hygrotherm import session
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 300)
+    base = data_dir("sf0.001")
+    rows = jobs.read_feeds(spark, base).count()
+    tasks = -(-rows // 300)
+    assert tasks > 8
+    judged = curation.judge_readings(jobs.normalize_readings(spark, base), jobs.read_sites(spark, base))
+    assert curation.curate_readings(judged, rows).rdd.getNumPartitions() == tasks
+    jobs.curated_readings(spark, base, f"{scratch_dir}/curated", f"{scratch_dir}/rejected")
+    files = {r[0] for r in spark.read.parquet(f"{scratch_dir}/curated").select("_metadata.file_name").distinct().collect()}
+    assert len({f.split("-")[1] for f in files}) > 8
