watermark_delay_study: each window average is computed once

Symptom: The study took 3,065 CPU seconds per GB of feeds, most of it after the readings had been summed.
Evidence: 267 of 333 CPU seconds went into the step that judges windows. Its plan repeated the division behind each average in every status rule, and the code generated for sorting readings by lateness failed to compile, so Spark ran that step its slower way.
Fix: Averages and lateness are columns that later expressions refer to. A window's true status is that of its last part, instead of a second set of sums over the whole window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5641 -> 1052 s, shuffle 2.82 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 268 -> 36 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 30245 -> 4545 s, shuffle 16.92 -> 15.74 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 5.67 GB, longest task 158 -> 49 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 6190 -> 1032 s, shuffle 2.82 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 286 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -32,32 +32,34 @@ def watermark_delay_study(
     late = F.unix_micros("broker_ts") - F.unix_micros(F.col("w.end"))
     exceeded = F.lit(0)
     for delay in delays_s:
-        exceeded = exceeded + F.when(late <= delay * 1_000_000, 0).otherwise(1)
+        exceeded = exceeded + F.when(F.col("late") <= delay * 1_000_000, 0).otherwise(1)
     # The last window that holds a reading is the one it can be latest for.
     is_last = F.unix_micros("event_ts") - F.unix_micros(F.col("w.start")) < spec.slide_s * 1_000_000
-    rows = readings.where("event_ts is not null").withColumn("w", window).withColumns({"exceeded": exceeded, "is_last": is_last})
+    rows = readings.where("event_ts is not null").withColumn("w", window).withColumns({"late": late, "is_last": is_last})
+    rows = rows.withColumn("exceeded", exceeded)
     sums = []
     for m in METRICS:
         of_metric = exact_sums(F.when(F.col("metric") == m.name, F.col("value")))
         sums += [part.alias(f"{m.name}_{name}") for name, part in zip(SUM_PARTS, of_metric)]
     parts = rows.groupBy("site_id", "w", "exceeded").agg(*sums, F.count_if("is_last").alias("last_readings"))
 
-    def status(over):
-        averages = [
-            average_of_sums(*[F.sum(f"{m.name}_{name}").over(over) for name in SUM_PARTS]) for m in METRICS
-        ]
-        return rules.status(*averages, bands)
-
-    whole = Window.partitionBy("site_id", "w")
-    by_delay = whole.orderBy("exceeded")
+    by_delay = Window.partitionBy("site_id", "w").orderBy("exceeded")
     so_far = by_delay.rowsBetween(Window.unboundedPreceding, 0)
     # A part ends the readings that count from its own delay up to that of the next part.
     parts = parts.select(
-        "exceeded", "last_readings",
+        "site_id", "w", "exceeded", "last_readings",
         F.lead("exceeded", 1, len(delays_s)).over(by_delay).alias("until"),
         F.lag("exceeded").over(by_delay).isNull().alias("is_first"),
-        status(so_far).alias("status"), status(whole).alias("true_status"),
+        *[F.sum(f"{m.name}_{name}").over(so_far).alias(f"{m.name}_{name}") for m in METRICS for name in SUM_PARTS],
     )
+    # Averages are columns of their own: the rules refer to them many times, and would repeat the division each time.
+    parts = parts.withColumns({
+        f"{m.name}_avg": average_of_sums(*[F.col(f"{m.name}_{name}") for name in SUM_PARTS]) for m in METRICS
+    })
+    parts = parts.withColumn("status", rules.status(*[F.col(f"{m.name}_avg") for m in METRICS], bands))
+    # The totals up to a window's last part are those of all its readings.
+    to_end = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = parts.withColumn("true_status", F.last("status").over(to_end))
     parts = parts.groupBy("exceeded", "until", "is_first", (F.col("status") != F.col("true_status")).alias("is_changed")).agg(
         F.count("*").alias("windows"), F.sum("last_readings").alias("last_readings")
     )

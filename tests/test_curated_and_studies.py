@@ -8,7 +8,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from hygrotherm.operators import curation
+from hygrotherm.operators import curation, studies
 from hygrotherm.plans import jobs
 from tests import brute
 from tests.compare import rows_equal
@@ -130,6 +130,30 @@ def test_watermark_delay_study(spark, scale):
     check(jobs.watermark_delay_study(spark, base), expected)
 
 
+def test_watermark_delay_study_of_odd_readings(spark):
+    def at(second, minute=0):
+        return dt.datetime(2024, 5, 1, 12, minute, second)
+
+    readings = spark.createDataFrame([
+        ("temperature", at(8), None, 20.0, at(7)),
+        ("temperature", at(8), None, 20.0, at(7)),
+        ("humidity", None, None, 55.0, at(7)),
+        ("temperature", at(0, 30), "A", None, at(7)),
+        ("temperature", at(8), "A", 20.0, None),
+        ("temperature", at(8), "B", 20.0, at(7)),
+        ("humidity", at(8), "B", 55.0, at(7)),
+        ("temperature", at(31), "B", 40.0, at(7)),
+    ], "metric string, broker_ts timestamp, site_id string, value double, event_ts timestamp")
+    expected = [(0, 9, 3, 6, 3), (5, 9, 3, 6, 3), (10, 9, 3, 6, 3), (20, 9, 3, 4, 2)]
+    expected += [(delay, 9, 3, 3, 2) for delay in (60, 300, 900)]
+    # Without the fallback, code that Spark generates but can't compile is an error, not just slow.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        check(studies.watermark_delay_study(readings), expected)
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+
+
 def banded_status(t, h, tb, hb):
     """The status under given limits, from the standard rules by moving the values to the standard scale."""
     if t is None or h is None:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hygrotherm.functions.numeric import exact_average
-from hygrotherm.operators import sequences, series, windows
+from hygrotherm.operators import sequences, series, studies, windows
 from hygrotherm.operators.readings import normalize_readings
 from hygrotherm.plans import jobs
 from hygrotherm.plans.backfill import site_window_status
@@ -65,6 +65,12 @@ def test_status_filter_does_not_compute_averages_again(spark):
     assert not any("aggregateexpression" in f for f in filters)
 
 
+def test_delay_study_divides_once_for_each_average(spark):
+    plan = _logical_plan(studies.watermark_delay_study(_feed_readings(spark)))
+    # A positive and a negative form for each of the two metrics.
+    assert plan.count(" div ") == 4
+
+
 def test_smoothing_holds_no_list_of_earlier_rows(spark):
     assert "collect_list" not in _logical_plan(series.ewma_smoothing(windows.window_average(_feed_readings(spark))))
 
