alert_notifications: open windows are written without counting them first

Symptom: The stream took 910 CPU seconds per GB of feeds. After decoding, most of it went into keeping open windows.
Evidence: The two largest steps that keep windows took 36 CPU seconds for 4.8 million records. RocksDB looked up every window once more before each write or removal, only to count its rows for progress reports.
Fix: The stream turns this count off unless the session sets it. Progress reports then show no number of rows in the state; a stream with an older checkpoint goes on as before.
Effect: at 1 GB of input CPU 2064 -> 1789 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11066 -> 8516 s, shuffle 7.79 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 69 -> 58 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1972 -> 1721 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -23,7 +23,9 @@ _MESSAGES = (
     "site_id string, window_start bigint, window_end bigint, temperature_avg double, humidity_avg double, "
     "status string, held_back bigint"
 )
+STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COUNTS_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _LAST_SENT = "sent bigint, critical bigint, held_back bigint"
 
 
@@ -95,16 +97,20 @@ def start_alert_notifications(
     ``statuses`` is for instance :func:`hygrotherm.streaming.monitor.monitor_statuses` over the topics.
 
     State is kept in RocksDB, which this kind of stream needs; the session's own choice holds for other streams.
+    To count its rows for progress reports, RocksDB would look up each window once more before every write, so
+    they are not counted unless the session sets ``COUNTS_ROWS``.
     """
     writer = alert_notifications(statuses, pause_s).writeStream.outputMode("append")
     if trigger:
         writer = writer.trigger(**trigger)
     writer = writer.option("checkpointLocation", checkpoint).format("parquet").option("path", folder)
-    conf, name = statuses.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(name)
-    conf.set(name, ROCKSDB)
+    conf = statuses.sparkSession.conf
+    before = {name: conf.get(name, None) for name in (STORE, COUNTS_ROWS)}
+    conf.set(STORE, ROCKSDB)
+    conf.set(COUNTS_ROWS, before[COUNTS_ROWS] or "false")
     try:
         # A started stream has its own copy of the settings.
         return writer.start()
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)

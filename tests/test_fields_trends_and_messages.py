@@ -14,7 +14,7 @@ from hygrotherm.config import METRICS
 from hygrotherm.operators.readings import payload_fields
 from hygrotherm.plans import jobs
 from hygrotherm.plans.backfill import STATUS_COLUMNS
-from hygrotherm.streaming.notifications import start_alert_notifications
+from hygrotherm.streaming.notifications import COUNTS_ROWS, STORE, start_alert_notifications
 from tests import brute
 from tests.compare import rows_equal
 from tests.conftest import data_dir
@@ -130,3 +130,28 @@ def test_messages_over_a_restart(spark, scratch_dir, scale):
     assert expected
     check(messages, expected)
     assert messages.agg(F.sum(F.col("held_back") + 1)).first()[0] <= len(rows)
+
+
+def test_messages_keep_no_row_counts_unless_asked(spark, scratch_dir):
+    """A stream stopped while it counted its state's rows goes on without; the session's settings stay."""
+    base = data_dir("sf0.001")
+    statuses = jobs.status_backfill(spark, base)
+    rows = [tuple(r) for r in statuses.select(*STATUS_COLUMNS).collect()]
+    middle = sorted(r[1] for r in rows)[len(rows) // 2]
+    store, arrived, counts = spark.conf.get(STORE), f"{scratch_dir}/statuses", []
+    for asked, part in (("true", F.col("window_start") < middle), (None, F.col("window_start") >= middle)):
+        statuses.where(part).coalesce(1).write.mode("append").parquet(arrived)
+        if asked:
+            spark.conf.set(COUNTS_ROWS, asked)
+        try:
+            query = start_alert_notifications(
+                spark.readStream.schema(statuses.schema).parquet(arrived), checkpoint=f"{scratch_dir}/checkpoint",
+                folder=f"{scratch_dir}/messages", trigger={"availableNow": True},
+            )
+            assert spark.conf.get(COUNTS_ROWS, None) == asked and spark.conf.get(STORE) == store
+        finally:
+            spark.conf.unset(COUNTS_ROWS)
+        query.awaitTermination()
+        counts.append(max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]))
+    assert counts[0] > 0 and counts[1] <= 0
+    check(spark.read.parquet(f"{scratch_dir}/messages"), expected_messages(rows, 15 * MINUTE))
